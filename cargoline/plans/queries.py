@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cargoline.operators import approx, profiling, reports, updates, validation, warehouse
-from cargoline.plans.star import staging_from_export, star_from_export
+from cargoline.plans import jobs
+from cargoline.plans.star import STAGING_TABLE, staging_from_export, star_from_catalog, star_from_export
+from cargoline.sources.storage import run_folder
 from cargoline.sources.tables import read_catalog, read_export, read_promises, read_updates
 
 # Raw export profiling.
@@ -329,3 +331,40 @@ def update_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.quarantine(read_updates(spark, data_dir), read_export(spark, data_dir))
+
+
+# Jobs that write their outputs under the shared folder and the catalog.
+
+
+def clean_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the export into a new folder and return the lines read back from it."""
+    run = jobs.clean_export(spark, read_export(spark, data_dir), run_folder(spark, "clean_lines"))
+    return jobs.read_clean(spark, run.path)
+
+
+def _loaded_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = jobs.clean_export(spark, read_export(spark, data_dir), run_folder(spark, "clean_lines"))
+    return jobs.load_staging(spark, jobs.read_clean(spark, run.path))
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the export, replace the staging table with it, and report row counts."""
+    return _loaded_staging(spark, data_dir)
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, stage and build the warehouse; returns the key check per table."""
+    _loaded_staging(spark, data_dir)
+    return jobs.build_star_schema(spark, spark.table(STAGING_TABLE))
+
+
+def validate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse from the export and report every check on it."""
+    _loaded_staging(spark, data_dir)
+    jobs.build_star_schema(spark, spark.table(STAGING_TABLE))
+    return jobs.validate_star_schema(spark, star_from_catalog(spark))
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain from export to validated warehouse and service report."""
+    return jobs.refresh_warehouse(spark, data_dir)

@@ -1,6 +1,6 @@
 """Where data comes from and where it goes: Parquet tables, CSV, catalog tables, JDBC."""
 
-from cargoline.sources.catalog import read_catalog_table, replace_tables, table_exists
+from cargoline.sources.catalog import read_catalog_table, replace_tables, table_exists, table_location
 from cargoline.sources.storage import new_run_id, run_folder, shared_dir
 from cargoline.sources.tables import read_table, table_path
 
@@ -12,5 +12,6 @@ __all__ = [
     "run_folder",
     "shared_dir",
     "table_exists",
+    "table_location",
     "table_path",
 ]

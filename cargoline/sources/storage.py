@@ -17,10 +17,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, named by the session's ``spark.checkpoint.dir``."""
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        try:
-            value = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            value = None
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return value.rstrip("/")
