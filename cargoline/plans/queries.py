@@ -15,8 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cargoline.operators import approx, profiling, reports, updates, validation, warehouse
 from cargoline.plans import jobs
 from cargoline.plans.star import STAGING_TABLE, staging_from_export, star_from_catalog, star_from_export
+from cargoline.schema import ORDER_UPDATES
 from cargoline.sources.storage import run_folder
 from cargoline.sources.tables import read_catalog, read_export, read_promises, read_updates
+from cargoline.streaming.store import VersionedTable
+from cargoline.streaming.updates import (
+    dedup_updates,
+    late_rate_by_day,
+    read_quarantine,
+    read_update_stream,
+    upsert_current_status,
+)
+
+UPDATES_TABLE = "order_updates"
 
 # Raw export profiling.
 
@@ -329,9 +340,6 @@ def update_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.update_arrival_lag(read_updates(spark, data_dir))
 
 
-def quarantine_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return updates.quarantine(read_updates(spark, data_dir), read_export(spark, data_dir))
-
 
 # Jobs that write their outputs under the shared folder and the catalog.
 
@@ -368,3 +376,55 @@ def validate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain from export to validated warehouse and service report."""
     return jobs.refresh_warehouse(spark, data_dir)
+
+
+# Streams over the status feed, read from the feed table as it lands.
+
+
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_update_stream(spark, data_dir, path_glob=f"{UPDATES_TABLE}.parquet")
+
+
+def dedup_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct status message once, written by a restartable stream."""
+    root = run_folder(spark, "dedup_order_updates")
+    dedup_updates(_feed_stream(spark, data_dir), f"{root}/messages", f"{root}/checkpoint")
+    return spark.read.schema(ORDER_UPDATES).parquet(f"{root}/messages")
+
+
+def _status_run(spark: SparkSession, data_dir: str) -> tuple[VersionedTable, str]:
+    root = run_folder(spark, "order_status")
+    known = updates.known_lines(read_export(spark, data_dir))
+    table = upsert_current_status(
+        _feed_stream(spark, data_dir), known, f"{root}/current", f"{root}/quarantine", f"{root}/checkpoint"
+    )
+    return table, f"{root}/quarantine"
+
+
+def stream_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status per line, upserted by a stream over the feed."""
+    table, _ = _status_run(spark, data_dir)
+    return table.read().select(*updates.CURRENT_STATUS_COLUMNS)
+
+
+def quarantine_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages the status stream kept out of the current-status table, with the reason."""
+    _, quarantine_dir = _status_run(spark, data_dir)
+    return read_quarantine(spark, quarantine_dir)
+
+
+def stream_late_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery reports and late reports per event day, late messages included."""
+    root = run_folder(spark, "late_rate_by_day")
+    known = updates.known_lines(read_export(spark, data_dir))
+    return late_rate_by_day(
+        _feed_stream(spark, data_dir), known, read_updates(spark, data_dir), f"{root}/days", f"{root}/checkpoint"
+    )
+
+
+def apply_updates_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, run the status stream, and merge current statuses into the fact table."""
+    _loaded_staging(spark, data_dir)
+    jobs.build_star_schema(spark, spark.table(STAGING_TABLE))
+    table, _ = _status_run(spark, data_dir)
+    return jobs.apply_status_to_fact(spark, table.read())
