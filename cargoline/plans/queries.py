@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargoline.operators import approx, profiling, reports, updates, validation, warehouse
+from cargoline.operators import approx, models, profiling, reports, updates, validation, warehouse
 from cargoline.plans import jobs
 from cargoline.plans.star import STAGING_TABLE, staging_from_export, star_from_catalog, star_from_export
 from cargoline.schema import ORDER_UPDATES
@@ -428,3 +428,27 @@ def apply_updates_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.build_star_schema(spark, spark.table(STAGING_TABLE))
     table, _ = _status_run(spark, data_dir)
     return jobs.apply_status_to_fact(spark, table.read())
+
+
+# Models.
+
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-delivery probability for held-out lines, from order-time facts."""
+    return models.late_delivery_model(staging_from_export(spark, data_dir))
+
+
+def fraud_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspected-fraud probability for held-out orders, from order-time facts."""
+    return models.fraud_risk_model(staging_from_export(spark, data_dir))
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behavioural customer segments from recency, frequency, value and delivery experience."""
+    return models.customer_clusters(star_from_export(spark, data_dir).fact)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net sales and orders per category for the three months after the data ends."""
+    star = star_from_export(spark, data_dir)
+    return models.demand_forecast(star.fact, star.dim_product)
