@@ -107,16 +107,19 @@ def eligible_lines(df: DataFrame) -> DataFrame:
     return df.where(F.col("is_cancelled") == 0)
 
 
-def clean_order_lines(raw: DataFrame) -> DataFrame:
+def clean_order_lines(raw: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """Raw export (53 columns) to distinct clean lines (42 columns).
 
     The only shuffle is the removal of repeated lines, keyed by line id. Since
     the later steps are narrow, Catalyst prunes every column a caller does not
-    use, down to the Parquet scan.
+    use, down to the Parquet scan. ``keep_repeats`` skips that shuffle for
+    callers that only take distinct values or maxima, which exact repeats of
+    a line cannot change.
     """
     df = normalize_column_names(raw)
     df = drop_columns(df)
-    df = drop_repeats(df)
+    if not keep_repeats:
+        df = drop_repeats(df)
     df = rename_columns(df)
     df = normalize_whitespace(df)
     df = round_amounts(df)

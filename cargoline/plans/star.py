@@ -54,16 +54,25 @@ class Star:
 
 
 def star_from_staging(
-    staging: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
+    staging: DataFrame,
+    start: dt.date = CALENDAR_START,
+    end: dt.date = CALENDAR_END,
+    attributes: DataFrame | None = None,
 ) -> Star:
-    """Build all six warehouse tables as plans over the staging lines."""
+    """Build all six warehouse tables as plans over the staging lines.
+
+    Dimensions take distinct values or maxima, which repeated copies of a line
+    cannot change, so ``attributes`` may supply the same lines before repeats
+    are removed; the dimensions then skip that shuffle and combine map-side.
+    """
     spark = staging.sparkSession
-    geography = warehouse.dim_geography(staging)
-    shipping = warehouse.dim_shipping(staging)
+    source = staging if attributes is None else attributes
+    geography = warehouse.dim_geography(source)
+    shipping = warehouse.dim_shipping(source)
     return Star(
         staging=staging,
-        dim_customer=warehouse.dim_customer(staging),
-        dim_product=warehouse.dim_product(staging),
+        dim_customer=warehouse.dim_customer(source),
+        dim_product=warehouse.dim_product(source),
         dim_geography=geography,
         dim_shipping=shipping,
         dim_date=warehouse.dim_date(spark, start, end),
@@ -78,7 +87,10 @@ def staging_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_from_export(spark: SparkSession, data_dir: str) -> Star:
     """The star schema as plans over the export in ``data_dir``."""
-    return star_from_staging(staging_from_export(spark, data_dir))
+    raw = read_export(spark, data_dir)
+    return star_from_staging(
+        cleaning.clean_order_lines(raw), attributes=cleaning.clean_order_lines(raw, keep_repeats=True)
+    )
 
 
 def star_from_catalog(spark: SparkSession, namespace: str = WAREHOUSE_NAMESPACE, staging: str = STAGING_TABLE) -> Star:
