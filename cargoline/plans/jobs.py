@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,21 +47,15 @@ def clean_schema(spark: SparkSession) -> StructType:
 def clean_export(spark: SparkSession, export: DataFrame, out_root: str) -> CleanRun:
     """Clean the export and write the lines to a new folder under ``out_root``.
 
-    Row counts are gathered with observations while the data is written, so
-    the report costs no extra pass over the data.
+    The report counts rows in the export and in the written folder; both
+    counts read little more than Parquet footers and one column.
     """
-    read_obs = Observation("rows_read")
-    written_obs = Observation("rows_written")
-    counted = export.observe(read_obs, F.count(F.lit(1)).alias("n"))
-    clean = cleaning.clean_order_lines(counted).observe(
-        written_obs,
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum("is_cancelled"), F.lit(0)).alias("cancelled"),
-    )
     path = f"{out_root.rstrip('/')}/{new_run_id()}"
-    clean.write.mode("errorifexists").parquet(path)
-    read_n = read_obs.get["n"]
-    written = written_obs.get
+    cleaning.clean_order_lines(export).write.mode("errorifexists").parquet(path)
+    read_n = export.count()
+    written = spark.read.parquet(path).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("is_cancelled"), F.lit(0)).alias("cancelled")
+    ).collect()[0]
     return CleanRun(path, read_n, written["n"], read_n - written["n"], written["cancelled"])
 
 
@@ -78,11 +72,10 @@ def blank_text_to_null(df: DataFrame) -> DataFrame:
 
 def load_staging(spark: SparkSession, clean: DataFrame, table: str = STAGING_TABLE) -> DataFrame:
     """Replace the staging table with the clean lines; returns source and loaded row counts."""
-    obs = Observation("source_rows")
-    lines = blank_text_to_null(clean).observe(obs, F.count(F.lit(1)).alias("n"))
-    replace_tables(spark, {table: lines})
+    source_rows = clean.count()
+    replace_tables(spark, {table: blank_text_to_null(clean)})
     loaded = spark.table(table).count()
-    return spark.createDataFrame([(obs.get["n"], loaded)], "source_rows bigint, loaded_rows bigint")
+    return spark.createDataFrame([(source_rows, loaded)], "source_rows bigint, loaded_rows bigint")
 
 
 def build_star_schema(

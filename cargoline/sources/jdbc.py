@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 BATCH_ROWS = 10_000
 
@@ -25,10 +24,9 @@ def export_table(
     """
     spark = df.sparkSession
     props = dict(properties or {})
-    sent = Observation("source_rows")
+    sent = df.count()
     (
-        df.observe(sent, F.count(F.lit(1)).alias("n"))
-        .write.format("jdbc")
+        df.write.format("jdbc")
         .option("url", url)
         .option("dbtable", table)
         .option("batchsize", batch_rows)
@@ -46,5 +44,5 @@ def export_table(
         .collect()[0][0]
     )
     return spark.createDataFrame(
-        [(table, int(sent.get["n"]), int(counted))], "table_name string, source_rows bigint, target_rows bigint"
+        [(table, int(sent), int(counted))], "table_name string, source_rows bigint, target_rows bigint"
     )
