@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargoline.functions import flag, normalize_space, parse_minute_timestamp, round_half_even
+from cargoline.functions import flag, normalize_space, round_half_even
 from cargoline.schema import (
     AMOUNT_COLUMNS,
     CANCELLED_STATUSES,
@@ -22,6 +22,7 @@ from cargoline.schema import (
     DROPPED_COLUMNS,
     FRAUD_STATUS,
     RENAMES,
+    TIMESTAMP_FORMAT,
 )
 
 
@@ -69,10 +70,15 @@ def round_amounts(df: DataFrame, cols: Sequence[str] = AMOUNT_COLUMNS, scale: in
 
 
 def parse_timestamps(df: DataFrame, cols: Sequence[str] = ("order_ts", "ship_ts")) -> DataFrame:
-    """Parse ``M/d/yyyy H:mm`` text; text that does not parse stops the job."""
+    """Parse ``M/d/yyyy H:mm`` text; text that does not parse stops the job.
+
+    Spark's own parser is used, since it is several times cheaper than
+    pattern matching; with ANSI mode it raises on bad text itself, and
+    otherwise the null it returns is turned into an error here.
+    """
     out = {}
     for c in cols:
-        parsed = parse_minute_timestamp(c)
+        parsed = F.to_timestamp_ntz(F.col(c), F.lit(TIMESTAMP_FORMAT))
         bad = F.col(c).isNotNull() & parsed.isNull()
         out[c] = F.when(bad, F.raise_error(F.concat(F.lit(f"unparseable {c}: "), F.col(c)))).otherwise(parsed)
     return df.withColumns(out)

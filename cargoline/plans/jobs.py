@@ -8,7 +8,6 @@ never appends to an earlier output.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,8 @@ from cargoline.operators import cleaning, reports, updates, validation, warehous
 from cargoline.plans.star import STAGING_TABLE, WAREHOUSE_NAMESPACE, WAREHOUSE_TABLES, Star, star_from_catalog
 from cargoline.schema import CLEAN_COLUMNS, ORDER_EXPORT
 from cargoline.sources.catalog import replace_tables, table_location
-from cargoline.sources.storage import new_run_id, run_folder, shared_dir
+from cargoline.sources.steps import finished_step, input_fingerprint, record_step
+from cargoline.sources.storage import new_run_id, run_folder
 from cargoline.sources.tables import read_export
 
 CHECK_REPORT_TABLE = "audit.star_schema_checks"
@@ -128,41 +128,6 @@ def validate_star_schema(spark: SparkSession, star: Star, report_table: str = CH
     return spark.table(report_table)
 
 
-_STEP_LOG_SCHEMA = "resume_key string, step string, path string"
-
-
-def _step_log(spark: SparkSession) -> str:
-    """Append-only log of finished refresh steps under the shared folder."""
-    path = f"{shared_dir(spark)}/cargoline/refresh_steps"
-    spark.createDataFrame([], _STEP_LOG_SCHEMA).write.mode("append").json(path)
-    return path
-
-
-def _finished_step(spark: SparkSession, resume_key: str, step: str) -> str | None:
-    rows = (
-        spark.read.schema(_STEP_LOG_SCHEMA)
-        .json(_step_log(spark))
-        .where((F.col("resume_key") == resume_key) & (F.col("step") == step))
-        .select("path")
-        .limit(1)
-        .collect()
-    )
-    return rows[0]["path"] if rows else None
-
-
-def _record_step(spark: SparkSession, resume_key: str, step: str, path: str) -> None:
-    spark.createDataFrame([(resume_key, step, path)], _STEP_LOG_SCHEMA).coalesce(1).write.mode("append").json(
-        _step_log(spark)
-    )
-
-
-def input_fingerprint(export: DataFrame) -> str:
-    """A key for one export: its files and row count."""
-    files = sorted(export.inputFiles())
-    n = export.count()
-    return hashlib.sha1(("\n".join(files) + f"\n{n}").encode()).hexdigest()[:16]
-
-
 def refresh_warehouse(spark: SparkSession, export_dir: str, resume_key: str | None = None) -> DataFrame:
     """Export to validated warehouse and shipping-mode report, resumable after a stop.
 
@@ -175,10 +140,10 @@ def refresh_warehouse(spark: SparkSession, export_dir: str, resume_key: str | No
     """
     export = read_export(spark, export_dir)
     key = resume_key or input_fingerprint(export)
-    clean_path = _finished_step(spark, key, "clean")
+    clean_path = finished_step(spark, key, "clean")
     if clean_path is None:
         clean_path = clean_export(spark, export, run_folder(spark, "clean_lines")).path
-        _record_step(spark, key, "clean", clean_path)
+        record_step(spark, key, "clean", clean_path)
     load_staging(spark, read_clean(spark, clean_path))
     build_star_schema(spark, spark.table(STAGING_TABLE))
     star = star_from_catalog(spark)

@@ -2,10 +2,11 @@
 
 These functions assemble the plans of :mod:`cargoline.operators` over the
 tables in ``data_dir`` and return the result DataFrame without running it.
-Reports over the star schema build it as a plan from the export, so each one
-reads only the columns it needs; a deployment that keeps a built warehouse
-passes :func:`cargoline.plans.star.star_from_catalog` tables to the same
-operators instead.
+Reports over clean lines or the star schema read it from
+:func:`cargoline.plans.star.built_star`, which writes the star once per
+export and reuses it, so each report scans only the columns it needs of
+ready tables. A deployment that keeps a catalog warehouse passes
+:func:`cargoline.plans.star.star_from_catalog` tables to the same operators.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargoline.operators import approx, models, profiling, reports, updates, validation, warehouse
 from cargoline.plans import jobs
-from cargoline.plans.star import STAGING_TABLE, staging_from_export, star_from_catalog, star_from_export
+from cargoline.plans.star import STAGING_TABLE, built_star, star_from_catalog
 from cargoline.schema import ORDER_UPDATES
 from cargoline.sources.storage import run_folder
 from cargoline.sources.tables import read_catalog, read_export, read_promises, read_updates
@@ -100,46 +101,46 @@ def whitespace_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.line_late_rate(staging_from_export(spark, data_dir))
+    return profiling.line_late_rate(built_star(spark, data_dir).staging)
 
 
 def timestamp_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.timestamp_sanity(staging_from_export(spark, data_dir))
+    return profiling.timestamp_sanity(built_star(spark, data_dir).staging)
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.cleaning_summary(staging_from_export(spark, data_dir))
+    return profiling.cleaning_summary(built_star(spark, data_dir).staging)
 
 
 def order_level_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.order_level_conflicts(staging_from_export(spark, data_dir))
+    return profiling.order_level_conflicts(built_star(spark, data_dir).staging)
 
 
 # Star schema tables.
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_export(spark, data_dir).dim_customer
+    return built_star(spark, data_dir).dim_customer
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_export(spark, data_dir).dim_product
+    return built_star(spark, data_dir).dim_product
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_export(spark, data_dir).dim_geography
+    return built_star(spark, data_dir).dim_geography
 
 
 def dim_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_export(spark, data_dir).dim_shipping
+    return built_star(spark, data_dir).dim_shipping
 
 
 def fact_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_from_export(spark, data_dir).fact
+    return built_star(spark, data_dir).fact
 
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.dim_customer_history(staging_from_export(spark, data_dir))
+    return warehouse.dim_customer_history(built_star(spark, data_dir).staging)
 
 
 def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,125 +148,125 @@ def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.price_drift_check(staging_from_export(spark, data_dir), read_catalog(spark, data_dir))
+    return warehouse.price_drift_check(built_star(spark, data_dir).staging, read_catalog(spark, data_dir))
 
 
 # Warehouse validation.
 
 
 def table_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     named = {"staging.order_lines": star.staging}
     named.update({f"dw.{name}": df for name, df in star.tables().items()})
     return validation.table_volumes(named)
 
 
 def fact_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.fact_key_uniqueness(star_from_export(spark, data_dir).fact)
+    return validation.fact_key_uniqueness(built_star(spark, data_dir).fact)
 
 
 def financial_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return validation.financial_reconciliation(star.staging, star.fact)
 
 
 def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return validation.orphan_counts(star.fact, star.dims())
 
 
 def date_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.date_consistency(star_from_export(spark, data_dir).fact)
+    return validation.date_consistency(built_star(spark, data_dir).fact)
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.status_distribution(star_from_export(spark, data_dir).fact)
+    return validation.status_distribution(built_star(spark, data_dir).fact)
 
 
 # Delivery service and profit reports.
 
 
 def service_level_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.service_level_kpis(star_from_export(spark, data_dir).fact)
+    return reports.service_level_kpis(built_star(spark, data_dir).fact)
 
 
 def late_rate_by_shipping_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.late_rate_by_shipping_mode(star.fact, star.dim_shipping)
 
 
 def promised_vs_actual_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.promised_vs_actual_days(star.fact, star.dim_shipping)
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.executive_summary(star_from_export(spark, data_dir).fact)
+    return reports.executive_summary(built_star(spark, data_dir).fact)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_trend(star_from_export(spark, data_dir).fact)
+    return reports.monthly_trend(built_star(spark, data_dir).fact)
 
 
 def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.period_comparison(star.fact, star.dim_date)
 
 
 def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.seasonality(star_from_export(spark, data_dir).fact)
+    return reports.seasonality(built_star(spark, data_dir).fact)
 
 
 def lines_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.lines_per_order(star_from_export(spark, data_dir).fact)
+    return reports.lines_per_order(built_star(spark, data_dir).fact)
 
 
 def category_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.category_pareto(star.fact, star.dim_product)
 
 
 def profit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.profit_distribution(star.fact, star.dim_product, "category")
 
 
 def profit_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.profit_distribution(star.fact, star.dim_product, "department")
 
 
 def profit_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.profit_distribution(star.fact, star.dim_product, "product")
 
 
 def discount_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.discount_effectiveness(star_from_export(spark, data_dir).fact)
+    return reports.discount_effectiveness(built_star(spark, data_dir).fact)
 
 
 def customer_segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.customer_segment_performance(star.fact, star.dim_customer)
 
 
 def geography_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.geography_performance(star.fact, star.dim_geography)
 
 
 def margin_vs_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.margin_vs_service(star.fact, star.dim_product)
 
 
 def status_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.status_delivery_audit(star_from_export(spark, data_dir).fact)
+    return reports.status_delivery_audit(built_star(spark, data_dir).fact)
 
 
 def sliced_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A standing slice: every measure per market and shipping mode for completed and closed orders."""
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.sliced_metrics(
         star.fact,
         star.dims(),
@@ -275,40 +276,40 @@ def sliced_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_rate_by_market_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.late_rate_by_market_month(star.fact, star.dim_geography)
 
 
 def late_rate_by_mode_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.late_rate_by_mode_region(star.fact, star.dim_shipping, star.dim_geography)
 
 
 def repeat_purchase_after_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.repeat_purchase_after_late(star_from_export(spark, data_dir).fact)
+    return reports.repeat_purchase_after_late(built_star(spark, data_dir).fact)
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_rfm(star_from_export(spark, data_dir).fact)
+    return reports.customer_rfm(built_star(spark, data_dir).fact)
 
 
 def top_loss_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.top_loss_products(star.fact, star.dim_product)
 
 
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.delay_distribution(star.fact, star.dim_shipping)
 
 
 def fraud_rate_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.fraud_rate_by_payment_type(star.fact, star.dim_geography)
 
 
 def promise_gap_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return reports.promise_gap_by_mode(star.fact, star.dim_geography, star.dim_shipping, read_promises(spark, data_dir))
 
 
@@ -316,21 +317,21 @@ def promise_gap_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_customers_by_month(star_from_export(spark, data_dir).fact)
+    return approx.approx_distinct_customers_by_month(built_star(spark, data_dir).fact)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return approx.approx_delay_quantiles(star.fact, star.dim_shipping)
 
 
 def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return approx.approx_profit_quantiles(star.fact, star.dim_product)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_top_products(star_from_export(spark, data_dir).fact)
+    return approx.approx_top_products(built_star(spark, data_dir).fact)
 
 
 # Status feed.
@@ -435,20 +436,20 @@ def apply_updates_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-delivery probability for held-out lines, from order-time facts."""
-    return models.late_delivery_model(staging_from_export(spark, data_dir))
+    return models.late_delivery_model(built_star(spark, data_dir).staging)
 
 
 def fraud_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspected-fraud probability for held-out orders, from order-time facts."""
-    return models.fraud_risk_model(staging_from_export(spark, data_dir))
+    return models.fraud_risk_model(built_star(spark, data_dir).staging)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behavioural customer segments from recency, frequency, value and delivery experience."""
-    return models.customer_clusters(star_from_export(spark, data_dir).fact)
+    return models.customer_clusters(built_star(spark, data_dir).fact)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales and orders per category for the three months after the data ends."""
-    star = star_from_export(spark, data_dir)
+    star = built_star(spark, data_dir)
     return models.demand_forecast(star.fact, star.dim_product)

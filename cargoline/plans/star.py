@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargoline.operators import cleaning, warehouse
 from cargoline.schema import CALENDAR_END, CALENDAR_START
+from cargoline.sources.steps import finished_step, input_fingerprint, record_step
+from cargoline.sources.storage import run_folder
 from cargoline.sources.tables import read_export
 
 STAGING_TABLE = "staging.order_lines"
@@ -93,6 +95,53 @@ def star_from_export(spark: SparkSession, data_dir: str) -> Star:
     )
 
 
+def star_from_folder(spark: SparkSession, root: str) -> Star:
+    """The star schema written under ``root`` by :func:`built_star`."""
+    t = {name: spark.read.parquet(f"{root}/{name}") for name in ("staging", *WAREHOUSE_TABLES)}
+    return Star(
+        staging=t["staging"],
+        dim_customer=t["dim_customer"],
+        dim_product=t["dim_product"],
+        dim_geography=t["dim_geography"],
+        dim_shipping=t["dim_shipping"],
+        dim_date=t["dim_date"],
+        fact=t["fact_order_lines"],
+    )
+
+
+def built_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star schema of the export in ``data_dir``, written once and then reused.
+
+    Reports share one build per export: the clean lines, dimensions and fact
+    table are written under the shared folder and recorded in the step log,
+    keyed by the export's fingerprint (files, sizes, times, rows and this
+    code). Later reports read the Parquet tables, pruned to the columns they
+    need. A build that stops before it is recorded is simply done again.
+    """
+    raw = read_export(spark, data_dir)
+    key = input_fingerprint(raw)
+    root = finished_step(spark, key, "star")
+    if root is None:
+        root = run_folder(spark, "star")
+        cleaning.clean_order_lines(raw).write.mode("errorifexists").parquet(f"{root}/staging")
+        staging = spark.read.parquet(f"{root}/staging")
+        attributes = cleaning.clean_order_lines(raw, keep_repeats=True)
+        for name, df in (
+            ("dim_customer", warehouse.dim_customer(attributes)),
+            ("dim_product", warehouse.dim_product(attributes)),
+            ("dim_geography", warehouse.dim_geography(attributes)),
+            ("dim_shipping", warehouse.dim_shipping(attributes)),
+            ("dim_date", warehouse.dim_date(spark)),
+        ):
+            df.write.mode("errorifexists").parquet(f"{root}/{name}")
+        geography = spark.read.parquet(f"{root}/dim_geography")
+        shipping = spark.read.parquet(f"{root}/dim_shipping")
+        fact = warehouse.fact_order_lines(staging, geography, shipping)
+        fact.write.mode("errorifexists").parquet(f"{root}/fact_order_lines")
+        record_step(spark, key, "star", root)
+    return star_from_folder(spark, root)
+
+
 def star_from_catalog(spark: SparkSession, namespace: str = WAREHOUSE_NAMESPACE, staging: str = STAGING_TABLE) -> Star:
     """The star schema as written by a warehouse build."""
     t = {name: spark.table(f"{namespace}.{name}") for name in WAREHOUSE_TABLES}

@@ -46,6 +46,15 @@ def test_cleaning_has_one_shuffle(spark, data_dir):
 
 def test_reports_read_only_needed_columns(spark, data_dir):
     text = plan_text(Q.late_rate_by_shipping_mode(spark, data_dir("sf0.001")))
+    assert "gross_sales" not in text and "customer_email" not in text
+
+
+def test_lazy_dimensions_skip_repeat_removal(spark, data_dir):
+    from cargoline.operators import reports
+    from cargoline.plans.star import star_from_export
+
+    star = star_from_export(spark, data_dir("sf0.001"))
+    text = plan_text(reports.late_rate_by_shipping_mode(star.fact, star.dim_shipping))
     assert "customer_email" not in text and "product_description" not in text
     # Dimension scans read their own columns and skip the repeat-removal shuffle.
     assert "ReadSchema: struct<shipping_mode:string>" in text
