@@ -183,7 +183,9 @@ def exact_quantiles(long: DataFrame, group_col: str, value_col: str, qs: Sequenc
 
     For quantile q over n values the position is q * (n - 1) from 0; the
     result interpolates between the order statistics at floor and ceil of it.
-    The order statistics are read off distributed cumulative counts.
+    The order statistics are read off distributed cumulative counts, all
+    quantiles in one aggregation. Columns are ``q0``, ``q1``, ... in the order
+    of ``qs``.
     """
     cum = cumulative_counts(long, value_col, [group_col])
 
@@ -191,24 +193,23 @@ def exact_quantiles(long: DataFrame, group_col: str, value_col: str, qs: Sequenc
         # A value with n rows and cumulative count c holds ranks c - n .. c - 1.
         return ((F.col("cum_n") - F.col("n")) <= rank) & (rank < F.col("cum_n"))
 
-    targets = []
+    aggs = []
     for i, q in enumerate(qs):
         pos = F.lit(q) * (F.col("total_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
-        targets.append(
-            cum.groupBy(group_col).agg(
-                F.max(F.when(holds(lo), F.col(value_col))).alias("__lo"),
-                F.max(F.when(holds(hi), F.col(value_col))).alias("__hi"),
-                F.max(pos - lo).alias("__frac"),
-            ).select(
-                group_col,
-                (F.col("__lo") + (F.col("__hi") - F.col("__lo")) * F.col("__frac")).alias(f"q{i}"),
-            )
-        )
-    out = targets[0]
-    for t in targets[1:]:
-        out = out.join(t, group_col, "full")
-    return out
+        aggs += [
+            F.max(F.when(holds(lo), F.col(value_col))).alias(f"__lo{i}"),
+            F.max(F.when(holds(hi), F.col(value_col))).alias(f"__hi{i}"),
+            F.max(pos - lo).alias(f"__frac{i}"),
+        ]
+    picked = cum.groupBy(group_col).agg(*aggs)
+    return picked.select(
+        group_col,
+        *[
+            (F.col(f"__lo{i}") + (F.col(f"__hi{i}") - F.col(f"__lo{i}")) * F.col(f"__frac{i}")).alias(f"q{i}")
+            for i in range(len(qs))
+        ],
+    )
 
 
 def describe_numeric(raw: DataFrame, cols: Sequence[str] = DESCRIBED_COLUMNS) -> DataFrame:

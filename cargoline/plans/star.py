@@ -95,10 +95,16 @@ def star_from_export(spark: SparkSession, data_dir: str) -> Star:
     )
 
 
+# Stars opened by this process, by folder; a written star folder never changes.
+_opened: dict[str, Star] = {}
+
+
 def star_from_folder(spark: SparkSession, root: str) -> Star:
     """The star schema written under ``root`` by :func:`built_star`."""
+    if root in _opened and _opened[root].fact.sparkSession is spark:
+        return _opened[root]
     t = {name: spark.read.parquet(f"{root}/{name}") for name in ("staging", *WAREHOUSE_TABLES)}
-    return Star(
+    _opened[root] = Star(
         staging=t["staging"],
         dim_customer=t["dim_customer"],
         dim_product=t["dim_product"],
@@ -107,6 +113,7 @@ def star_from_folder(spark: SparkSession, root: str) -> Star:
         dim_date=t["dim_date"],
         fact=t["fact_order_lines"],
     )
+    return _opened[root]
 
 
 def built_star(spark: SparkSession, data_dir: str) -> Star:

@@ -30,29 +30,44 @@ def _code_version() -> str:
 
 CODE_VERSION = _code_version()
 
+# Logs this process has already created, and records it has already read.
+# Both only grow: a recorded step never changes.
+_created_logs: set[str] = set()
+_known_steps: dict[tuple[str, str, str], str] = {}
+
 
 def step_log(spark: SparkSession) -> str:
     path = f"{shared_dir(spark)}/cargoline/steps"
-    # Appending no rows creates the log on first use and changes nothing after.
-    spark.createDataFrame([], _LOG_SCHEMA).write.mode("append").json(path)
+    if path not in _created_logs:
+        # Appending no rows creates the log on first use and changes nothing after.
+        spark.createDataFrame([], _LOG_SCHEMA).write.mode("append").json(path)
+        _created_logs.add(path)
     return path
 
 
 def finished_step(spark: SparkSession, key: str, step: str) -> str | None:
     """The output recorded for (key, step), if a run has finished it."""
+    log = step_log(spark)
+    if (log, key, step) in _known_steps:
+        return _known_steps[(log, key, step)]
     rows = (
         spark.read.schema(_LOG_SCHEMA)
-        .json(step_log(spark))
+        .json(log)
         .where((F.col("resume_key") == key) & (F.col("step") == step))
         .select("path")
         .limit(1)
         .collect()
     )
-    return rows[0]["path"] if rows else None
+    if not rows:
+        return None
+    _known_steps[(log, key, step)] = rows[0]["path"]
+    return rows[0]["path"]
 
 
 def record_step(spark: SparkSession, key: str, step: str, path: str) -> None:
-    spark.createDataFrame([(key, step, path)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(step_log(spark))
+    log = step_log(spark)
+    spark.createDataFrame([(key, step, path)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(log)
+    _known_steps[(log, key, step)] = path
 
 
 def input_fingerprint(df: DataFrame) -> str:
