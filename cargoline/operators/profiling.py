@@ -239,16 +239,21 @@ def describe_numeric(raw: DataFrame, cols: Sequence[str] = DESCRIBED_COLUMNS) ->
     )
 
 
-def delivery_status_counts(raw: DataFrame) -> DataFrame:
-    """Rows per non-null delivery status, most frequent first."""
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """Rows per non-null value of ``col`` as stored, most frequent first, ties by value."""
     return (
-        raw.where(F.col("delivery_status").isNotNull())
-        .groupBy(F.col("delivery_status").alias("value"))
+        df.where(F.col(col).isNotNull())
+        .groupBy(F.col(col).alias("value"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
         .orderBy(F.col("n").desc(), F.col("value").asc())
     )
 
 
+def delivery_status_counts(raw: DataFrame) -> DataFrame:
+    """Rows per non-null delivery status, most frequent first."""
+    return value_counts(raw, "delivery_status")
+
+
 def status_crosstab(raw: DataFrame) -> DataFrame:
     """Rows for every pair of order status and delivery status, zero when the pair never occurs.
 

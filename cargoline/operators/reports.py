@@ -298,6 +298,12 @@ def sliced_metrics(
     return summarize(lines, list(by), measures)
 
 
+def late_rate_by_customer_segment(fact: DataFrame, customer: DataFrame) -> DataFrame:
+    """Service level by unique order per customer segment, to see whether some buyers wait longer."""
+    lines = _with_dim(fact, customer, "customer_id", ["segment"])
+    return summarize(lines, ["segment"], ["orders", "eligible", "late", "on_time", "late_pct"])
+
+
 def late_rate_by_market_month(fact: DataFrame, geography: DataFrame) -> DataFrame:
     """Service level per destination market and order month."""
     lines = _with_dim(fact.where(F.col("order_date").isNotNull()), geography, "geography_id", ["market"])

@@ -183,3 +183,49 @@ def update_arrival_lag(messages: DataFrame) -> DataFrame:
     )
     return out.select("source", "messages", "late_1d", pct("late_1d", "messages", 2).alias("late_pct"),
                       "mean_lag_s", "max_lag_s", "out_of_order")
+
+
+def feed_reconciliation(fact: DataFrame, current: DataFrame) -> DataFrame:
+    """How the feed's current status differs from the fact table, per shipping outcome field.
+
+    One row per field (order_status, delivery_status, actual_days, ship_date):
+    lines that have a current status, lines where the feed's value differs
+    from the fact's (a null differs from any value), and for actual days the
+    mean correction in days over the lines that differ.
+    """
+    cur = current.select(
+        F.col("order_item_id").alias("line_id"),
+        F.col("order_status").alias("__status"),
+        F.col("delivery_status").alias("__delivery"),
+        F.col("actual_days").alias("__days"),
+        F.to_date("ship_ts").alias("__ship"),
+    )
+    both = fact.join(cur, "line_id", "inner")
+    fields = (
+        ("order_status", "__status"),
+        ("delivery_status", "__delivery"),
+        ("actual_days", "__days"),
+        ("ship_date", "__ship"),
+    )
+    row = both.agg(
+        F.count(F.lit(1)).alias("__lines"),
+        *[F.count_if(~F.col(old).eqNullSafe(F.col(new))).alias(f"__d_{old}") for old, new in fields],
+        F.avg(F.when(~F.col("actual_days").eqNullSafe(F.col("__days")), F.col("__days") - F.col("actual_days"))).alias(
+            "__shift"
+        ),
+    )
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(old).alias("field_name"),
+                    F.col(f"__d_{old}").cast("bigint").alias("changed_lines"),
+                    (F.col("__shift") if old == "actual_days" else F.lit(None).cast("double")).alias("mean_change_days"),
+                )
+                for old, _ in fields
+            ]
+        )
+    )
+    return row.select(F.col("__lines").cast("bigint").alias("lines_with_status"), stacked.alias("kv")).select(
+        "kv.field_name", "lines_with_status", "kv.changed_lines", "kv.mean_change_days"
+    )

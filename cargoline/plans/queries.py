@@ -275,6 +275,11 @@ def sliced_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_rate_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = built_star(spark, data_dir)
+    return reports.late_rate_by_customer_segment(star.fact, star.dim_customer)
+
+
 def late_rate_by_market_month(spark: SparkSession, data_dir: str) -> DataFrame:
     star = built_star(spark, data_dir)
     return reports.late_rate_by_market_month(star.fact, star.dim_geography)
@@ -453,3 +458,10 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales and orders per category for the three months after the data ends."""
     star = built_star(spark, data_dir)
     return models.demand_forecast(star.fact, star.dim_product)
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shipping outcome field, fact lines whose value the status feed has since changed."""
+    star = built_star(spark, data_dir)
+    current = updates.stream_status(read_updates(spark, data_dir), read_export(spark, data_dir))
+    return updates.feed_reconciliation(star.fact, current)
