@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoline.functions import flag, normalize_space, round_half_even
@@ -104,8 +104,16 @@ def derive_flags(df: DataFrame) -> DataFrame:
 
 
 def drop_repeats(df: DataFrame, key: str = "order_item_id") -> DataFrame:
-    """Keep one row per line id; rows sharing a line id are exact copies of one line."""
-    return df.dropDuplicates([key])
+    """Keep one row per line id; rows sharing a line id are exact copies of one line.
+
+    In batch this numbers the rows of each line id after one hash shuffle and
+    keeps the first, which sorts instead of aggregating every column. A
+    stream keeps the seen ids in checkpointed state instead.
+    """
+    if df.isStreaming:
+        return df.dropDuplicates([key])
+    first = Window.partitionBy(key).orderBy(key)
+    return df.withColumn("__copy", F.row_number().over(first)).where(F.col("__copy") == 1).drop("__copy")
 
 
 def eligible_lines(df: DataFrame) -> DataFrame:

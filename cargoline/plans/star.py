@@ -131,13 +131,13 @@ def built_star(spark: SparkSession, data_dir: str) -> Star:
     if root is None:
         root = run_folder(spark, "star")
         cleaning.clean_order_lines(raw).write.mode("errorifexists").parquet(f"{root}/staging")
+        # Dimensions read the written clean lines: the text work is already done.
         staging = spark.read.parquet(f"{root}/staging")
-        attributes = cleaning.clean_order_lines(raw, keep_repeats=True)
         for name, df in (
-            ("dim_customer", warehouse.dim_customer(attributes)),
-            ("dim_product", warehouse.dim_product(attributes)),
-            ("dim_geography", warehouse.dim_geography(attributes)),
-            ("dim_shipping", warehouse.dim_shipping(attributes)),
+            ("dim_customer", warehouse.dim_customer(staging)),
+            ("dim_product", warehouse.dim_product(staging)),
+            ("dim_geography", warehouse.dim_geography(staging)),
+            ("dim_shipping", warehouse.dim_shipping(staging)),
             ("dim_date", warehouse.dim_date(spark)),
         ):
             df.write.mode("errorifexists").parquet(f"{root}/{name}")

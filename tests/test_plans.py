@@ -42,6 +42,7 @@ def test_cleaning_has_one_shuffle(spark, data_dir):
     text = plan_text(clean_order_lines(read_export(spark, data_dir("sf0.001"))))
     assert text.count("Exchange hashpartitioning(order_item_id") == 1
     assert text.count("Exchange") == 1
+    assert "SortAggregate" not in text
 
 
 def test_reports_read_only_needed_columns(spark, data_dir):
