@@ -59,3 +59,9 @@ def test_lazy_dimensions_skip_repeat_removal(spark, data_dir):
     assert "customer_email" not in text and "product_description" not in text
     # Dimension scans read their own columns and skip the repeat-removal shuffle.
     assert "ReadSchema: struct<shipping_mode:string>" in text
+
+
+@pytest.mark.parametrize("name", ["service_level_kpis", "monthly_trend", "late_rate_by_market_month"])
+def test_grouped_service_reports_need_no_distinct_expansion(spark, data_dir, name):
+    text = plan_text(getattr(Q, name)(spark, data_dir("sf0.001")))
+    assert "Expand" not in text, name
