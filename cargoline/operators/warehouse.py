@@ -147,24 +147,62 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = PR
     )
 
 
+def _differs(cols: list[str], other: str) -> F.Column:
+    """True when any of ``cols`` differs from the same field of struct column ``other`` (null equals null)."""
+    out = F.lit(False)
+    for c in cols:
+        out = out | ~F.col(c).eqNullSafe(F.col(f"{other}.{c}"))
+    return out
+
+
 def dim_customer_history(staging: DataFrame) -> DataFrame:
     """Type 2 customer dimension: one row per run of unchanged segment and home place.
 
     Lines are ordered by order time then line id within each customer. A new
     version starts wherever the attribute tuple differs from the previous
     line's (null equal to null), including a return to earlier values.
+
+    Runs are first found within (customer, order day) chunks, so a customer
+    with a huge share of all lines is spread over many tasks. A small table
+    with each chunk's first and last tuple then tells whether a chunk's first
+    run continues the previous chunk's last one, and gives each chunk the
+    number of versions before it.
     """
     attrs = ["customer_segment", "customer_city", "customer_state", "customer_country"]
-    lines = staging.where(F.col("order_ts").isNotNull()).select("customer_id", "order_ts", "order_item_id", *attrs)
-    by_time = Window.partitionBy("customer_id").orderBy("order_ts", "order_item_id")
-    changed = F.lit(False)
-    for a in attrs:
-        changed = changed | ~F.col(a).eqNullSafe(F.lag(a).over(by_time))
-    first = F.row_number().over(by_time) == 1
-    marked = lines.withColumn("__start", flag(first | changed))
-    versioned = marked.withColumn("version", F.sum("__start").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = versioned.groupBy("customer_id", "version").agg(
-        F.min_by(F.struct(*attrs), F.struct("order_ts", "order_item_id")).alias("__a"),
+    lines = staging.where(F.col("order_ts").isNotNull()).select(
+        "customer_id", "order_ts", "order_item_id", *attrs, F.to_date("order_ts").alias("__chunk")
+    )
+    in_chunk = Window.partitionBy("customer_id", "__chunk").orderBy("order_ts", "order_item_id")
+    prev = F.struct(*[F.lag(a).over(in_chunk).alias(a) for a in attrs])
+    marked = lines.withColumn("__prev", prev).withColumn(
+        "__start",
+        F.when(F.row_number().over(in_chunk) == 1, F.lit(0)).otherwise(flag(_differs(attrs, "__prev"))),
+    )
+    order = F.struct("order_ts", "order_item_id")
+    chunks = marked.groupBy("customer_id", "__chunk").agg(
+        F.min_by(F.struct(*attrs), order).alias("__first"),
+        F.max_by(F.struct(*attrs), order).alias("__last"),
+        F.sum("__start").alias("__inner"),
+    )
+    by_chunk = Window.partitionBy("customer_id").orderBy("__chunk")
+    chunks = chunks.withColumn("__before", F.lag("__last").over(by_chunk))
+    opens = F.when(F.col("__before").isNull(), F.lit(1)).otherwise(flag(_struct_differs(attrs)))
+    chunks = chunks.withColumn("__opens", opens)
+    chunks = chunks.withColumn(
+        "__offset",
+        F.coalesce(
+            F.sum(F.col("__opens") + F.col("__inner")).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select("customer_id", "__chunk", "__offset", "__opens")
+    numbered = marked.join(chunks, ["customer_id", "__chunk"]).withColumn(
+        "version",
+        F.col("__offset")
+        + F.col("__opens")
+        + F.sum("__start").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    runs = numbered.groupBy("customer_id", "version").agg(
+        F.min_by(F.struct(*attrs), order).alias("__a"),
         F.min("order_ts").alias("valid_from"),
     )
     per_customer = Window.partitionBy("customer_id").orderBy("version")
@@ -181,6 +219,14 @@ def dim_customer_history(staging: DataFrame) -> DataFrame:
     )
 
 
+def _struct_differs(attrs: list[str]) -> F.Column:
+    """True when the chunk's first tuple differs from the previous chunk's last (null equals null)."""
+    out = F.lit(False)
+    for a in attrs:
+        out = out | ~F.col(f"__first.{a}").eqNullSafe(F.col(f"__before.{a}"))
+    return out
+
+
 def dim_product_history(catalog: DataFrame) -> DataFrame:
     """Type 2 product dimension from the catalog with gap-free, non-overlapping ranges.
 
