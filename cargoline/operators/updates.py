@@ -101,21 +101,25 @@ def current_status(valid: DataFrame) -> DataFrame:
     return _latest(valid, None)
 
 
-def merge_current_status(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold a batch's current statuses into an existing current-status table.
+def _as_messages(current: DataFrame) -> DataFrame:
+    # A current-status row stands for its latest message and carries its message count.
+    return current.select(
+        "order_item_id", "order_id", "order_status", "delivery_status", "actual_days", "ship_ts",
+        F.col("last_event_time").alias("event_time"), F.col("last_update_id").alias("update_id"), "n_messages",
+    )
+
 
-    Both inputs have the current-status columns, and no update id is counted
-    in both, so message counts add up.
+def fold_current_status(stacked: DataFrame) -> DataFrame:
+    """Latest row per line over several current-status tables stacked together.
+
+    No update id may be counted in two of them, so message counts add up.
     """
+    return _latest(_as_messages(stacked), "n_messages")
 
-    def as_messages(df: DataFrame) -> DataFrame:
-        # A current-status row stands for its latest message.
-        return df.select(
-            "order_item_id", "order_id", "order_status", "delivery_status", "actual_days", "ship_ts",
-            F.col("last_event_time").alias("event_time"), F.col("last_update_id").alias("update_id"), "n_messages",
-        )
 
-    return _latest(as_messages(existing).unionByName(as_messages(batch)), "n_messages")
+def merge_current_status(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Fold a batch's current statuses into an existing current-status table."""
+    return fold_current_status(existing.unionByName(batch))
 
 
 def stream_status(messages: DataFrame, export: DataFrame) -> DataFrame:

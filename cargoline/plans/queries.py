@@ -19,10 +19,11 @@ from cargoline.plans.star import STAGING_TABLE, built_star, star_from_catalog
 from cargoline.schema import ORDER_UPDATES
 from cargoline.sources.storage import run_folder
 from cargoline.sources.tables import read_catalog, read_export, read_promises, read_updates
-from cargoline.streaming.store import VersionedTable
+from cargoline.streaming.store import BatchStore
 from cargoline.streaming.updates import (
     dedup_updates,
     late_rate_by_day,
+    read_current_status,
     read_quarantine,
     read_update_stream,
     upsert_current_status,
@@ -398,7 +399,7 @@ def dedup_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ORDER_UPDATES).parquet(f"{root}/messages")
 
 
-def _status_run(spark: SparkSession, data_dir: str) -> tuple[VersionedTable, str]:
+def _status_run(spark: SparkSession, data_dir: str) -> tuple[BatchStore, str]:
     root = run_folder(spark, "order_status")
     known = updates.known_lines(read_export(spark, data_dir))
     table = upsert_current_status(
@@ -409,8 +410,8 @@ def _status_run(spark: SparkSession, data_dir: str) -> tuple[VersionedTable, str
 
 def stream_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status per line, upserted by a stream over the feed."""
-    table, _ = _status_run(spark, data_dir)
-    return table.read().select(*updates.CURRENT_STATUS_COLUMNS)
+    store, _ = _status_run(spark, data_dir)
+    return read_current_status(store).select(*updates.CURRENT_STATUS_COLUMNS)
 
 
 def quarantine_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,8 +433,8 @@ def apply_updates_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, run the status stream, and merge current statuses into the fact table."""
     _loaded_staging(spark, data_dir)
     jobs.build_star_schema(spark, spark.table(STAGING_TABLE))
-    table, _ = _status_run(spark, data_dir)
-    return jobs.apply_status_to_fact(spark, table.read())
+    store, _ = _status_run(spark, data_dir)
+    return jobs.apply_status_to_fact(spark, read_current_status(store))
 
 
 # Models.

@@ -1,11 +1,13 @@
-"""A table kept as immutable versions plus an append-only log of commits.
-
-Used as the target of ``foreachBatch`` upserts. Each micro-batch writes a
-complete new version to a fresh folder and then appends one row (batch id,
-folder) to the log; readers take the row with the largest batch id. A batch
-that is replayed after a failure finds its id already committed and does
-nothing, so the table sees every micro-batch exactly once. Nothing is
-overwritten or deleted; old versions can be pruned by a retention policy.
+"""An append-only store of micro-batch outputs with a commit log.
+
+Used as the target of ``foreachBatch`` upserts. Each micro-batch writes only
+its own rows to a fresh folder and then appends one row (batch id, folder) to
+the log. Readers take the committed folders, one per batch id, and fold them
+(for example, latest row per key). A batch that is replayed after a failure
+finds its id already committed and does nothing, so every micro-batch counts
+exactly once, and a batch costs what its own rows cost, not the whole table.
+Nothing is overwritten or deleted; compacting old batches into one folder is
+a maintenance step that can be added without changing readers.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 _LOG_SCHEMA = "batch_id bigint, path string"
 
 
-class VersionedTable:
+class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -29,16 +31,22 @@ class VersionedTable:
         self.spark.createDataFrame([], _LOG_SCHEMA).write.mode("append").json(self.log_path)
         return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
 
-    def latest(self) -> tuple[int, str] | None:
-        rows = self._log().orderBy(F.col("batch_id").desc()).limit(1).collect()
-        return (rows[0]["batch_id"], rows[0]["path"]) if rows else None
+    def committed(self) -> list[tuple[int, str]]:
+        """One committed folder per batch id, in batch order."""
+        rows = self._log().groupBy("batch_id").agg(F.min("path").alias("path")).orderBy("batch_id").collect()
+        return [(r["batch_id"], r["path"]) for r in rows]
+
+    def last_batch(self) -> int | None:
+        row = self._log().agg(F.max("batch_id").alias("b")).collect()[0]
+        return row["b"]
 
     def read(self) -> DataFrame | None:
-        latest = self.latest()
-        return self.spark.read.parquet(latest[1]) if latest else None
+        """All committed rows, or None before the first commit."""
+        paths = [p for _, p in self.committed()]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def commit(self, batch_id: int, df: DataFrame) -> str:
-        path = f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         self.spark.createDataFrame([(batch_id, path)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(
             self.log_path

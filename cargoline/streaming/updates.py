@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargoline.functions import pct, trim_space
-from cargoline.operators.updates import check_messages, current_status, merge_current_status, valid_messages
+from cargoline.operators.updates import check_messages, current_status, fold_current_status, valid_messages
 from cargoline.schema import CANCELLED_DELIVERY_LABEL, LATE_DELIVERY_LABEL, ORDER_UPDATES
-from cargoline.streaming.store import VersionedTable
+from cargoline.streaming.store import BatchStore
 
 QUARANTINE_SCHEMA = "update_id bigint, order_item_id bigint, reason string, received_time timestamp_ntz"
 
@@ -56,18 +56,20 @@ def dedup_updates(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> Strea
 
 def upsert_current_status(
     stream: DataFrame, known_lines: DataFrame, status_root: str, quarantine_dir: str, checkpoint_dir: str
-) -> VersionedTable:
-    """Keep a current-status table per line, upserted from each micro-batch.
+) -> BatchStore:
+    """Keep each line's current status, upserted from every micro-batch.
 
-    Invalid messages are appended to ``quarantine_dir`` and never reach the
-    status table. ``known_lines`` holds the export's line ids.
+    Each batch commits only the latest valid message per line it saw; the
+    current-status table is those commits folded with ``max_by`` on read
+    (:func:`read_current_status`). Invalid messages go to ``quarantine_dir``
+    and never reach the status rows. ``known_lines`` holds the export's line ids.
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, status_root)
+    store = BatchStore(spark, status_root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        committed = table.latest()
-        if committed is not None and committed[0] >= batch_id:
+        last = store.last_batch()
+        if last is not None and last >= batch_id:
             return
         checked = check_messages(batch, known_lines).persist()
         try:
@@ -75,10 +77,7 @@ def upsert_current_status(
                 "update_id", "order_item_id", "reason", "received_time"
             )
             invalid.write.mode("errorifexists").parquet(f"{quarantine_dir}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-            fresh = current_status(valid_messages(checked))
-            previous = table.read()
-            merged = fresh if previous is None else merge_current_status(previous, fresh)
-            table.commit(batch_id, merged)
+            store.commit(batch_id, current_status(valid_messages(checked)))
         finally:
             checked.unpersist()
 
@@ -90,7 +89,15 @@ def upsert_current_status(
         .start()
     )
     _run(query)
-    return table
+    return store
+
+
+def read_current_status(store: BatchStore) -> DataFrame | None:
+    """The current-status table: the latest message per line over all committed batches."""
+    rows = store.read()
+    if rows is None:
+        return None
+    return fold_current_status(rows)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:

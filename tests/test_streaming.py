@@ -14,6 +14,7 @@ from cargoline.streaming.ingest import ingest_summary, start_export_ingest
 from cargoline.streaming.updates import (
     dedup_updates,
     late_rate_by_day,
+    read_current_status,
     read_update_stream,
     upsert_current_status,
 )
@@ -53,9 +54,10 @@ def test_current_status_across_batches_equals_batch_view(spark, feed_dir):
     landing = f"{root}/landing"
     for part in parts:
         part.write.mode("append").parquet(landing)
-        table = upsert_current_status(read_update_stream(spark, landing), known, f"{root}/current",
+        store = upsert_current_status(read_update_stream(spark, landing), known, f"{root}/current",
                                       f"{root}/quarantine", f"{root}/ckpt")
-    got = table.read().select(*updates.CURRENT_STATUS_COLUMNS)
+    got = read_current_status(store).select(*updates.CURRENT_STATUS_COLUMNS)
+    assert len(store.committed()) >= len(parts)
     want = updates.stream_status(feed, export).select(*updates.CURRENT_STATUS_COLUMNS)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "current status")
 
