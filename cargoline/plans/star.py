@@ -116,6 +116,34 @@ def star_from_folder(spark: SparkSession, root: str) -> Star:
     return _opened[root]
 
 
+def write_star(spark: SparkSession, data_dir: str) -> str:
+    """Build the star schema of the export in ``data_dir`` into a new folder and record it.
+
+    The clean lines are written first; the dimensions read those written
+    lines, and the fact table joins them with the written dimensions.
+    """
+    raw = read_export(spark, data_dir)
+    key = input_fingerprint(raw)
+    root = run_folder(spark, "star")
+    cleaning.clean_order_lines(raw).write.mode("errorifexists").parquet(f"{root}/staging")
+    # Dimensions read the written clean lines: the text work is already done.
+    staging = spark.read.parquet(f"{root}/staging")
+    for name, df in (
+        ("dim_customer", warehouse.dim_customer(staging)),
+        ("dim_product", warehouse.dim_product(staging)),
+        ("dim_geography", warehouse.dim_geography(staging)),
+        ("dim_shipping", warehouse.dim_shipping(staging)),
+        ("dim_date", warehouse.dim_date(spark)),
+    ):
+        df.write.mode("errorifexists").parquet(f"{root}/{name}")
+    geography = spark.read.parquet(f"{root}/dim_geography")
+    shipping = spark.read.parquet(f"{root}/dim_shipping")
+    fact = warehouse.fact_order_lines(staging, geography, shipping)
+    fact.write.mode("errorifexists").parquet(f"{root}/fact_order_lines")
+    record_step(spark, key, "star", root)
+    return root
+
+
 def built_star(spark: SparkSession, data_dir: str) -> Star:
     """The star schema of the export in ``data_dir``, written once and then reused.
 
@@ -125,27 +153,9 @@ def built_star(spark: SparkSession, data_dir: str) -> Star:
     code). Later reports read the Parquet tables, pruned to the columns they
     need. A build that stops before it is recorded is simply done again.
     """
-    raw = read_export(spark, data_dir)
-    key = input_fingerprint(raw)
-    root = finished_step(spark, key, "star")
+    root = finished_step(spark, input_fingerprint(read_export(spark, data_dir)), "star")
     if root is None:
-        root = run_folder(spark, "star")
-        cleaning.clean_order_lines(raw).write.mode("errorifexists").parquet(f"{root}/staging")
-        # Dimensions read the written clean lines: the text work is already done.
-        staging = spark.read.parquet(f"{root}/staging")
-        for name, df in (
-            ("dim_customer", warehouse.dim_customer(staging)),
-            ("dim_product", warehouse.dim_product(staging)),
-            ("dim_geography", warehouse.dim_geography(staging)),
-            ("dim_shipping", warehouse.dim_shipping(staging)),
-            ("dim_date", warehouse.dim_date(spark)),
-        ):
-            df.write.mode("errorifexists").parquet(f"{root}/{name}")
-        geography = spark.read.parquet(f"{root}/dim_geography")
-        shipping = spark.read.parquet(f"{root}/dim_shipping")
-        fact = warehouse.fact_order_lines(staging, geography, shipping)
-        fact.write.mode("errorifexists").parquet(f"{root}/fact_order_lines")
-        record_step(spark, key, "star", root)
+        root = write_star(spark, data_dir)
     return star_from_folder(spark, root)
 
 
