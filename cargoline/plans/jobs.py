@@ -19,7 +19,7 @@ from cargoline.plans.star import STAGING_TABLE, WAREHOUSE_NAMESPACE, WAREHOUSE_T
 from cargoline.schema import CLEAN_COLUMNS, ORDER_EXPORT
 from cargoline.sources.catalog import replace_tables, table_location
 from cargoline.sources.steps import finished_step, input_fingerprint, record_step
-from cargoline.sources.storage import new_run_id, run_folder
+from cargoline.sources.storage import new_run_id, run_folder, write_parquet_all
 from cargoline.sources.tables import read_export
 
 CHECK_REPORT_TABLE = "audit.star_schema_checks"
@@ -97,21 +97,18 @@ def build_star_schema(
     shipping = warehouse.dim_shipping(staging)
     calendar = warehouse.dim_date(spark)
 
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        path = f"{stage_root}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-
-    tables = {
-        "dim_customer": stage("dim_customer", customer),
-        "dim_product": stage("dim_product", product),
-        "dim_geography": stage("dim_geography", geography),
-        "dim_shipping": stage("dim_shipping", shipping),
-        "dim_date": stage("dim_date", calendar),
+    dims = {
+        "dim_customer": customer,
+        "dim_product": product,
+        "dim_geography": geography,
+        "dim_shipping": shipping,
+        "dim_date": calendar,
     }
-    tables["fact_order_lines"] = stage(
-        "fact_order_lines", warehouse.fact_order_lines(staging, tables["dim_geography"], tables["dim_shipping"])
-    )
+    write_parquet_all({f"{stage_root}/{name}": df for name, df in dims.items()})
+    tables = {name: spark.read.parquet(f"{stage_root}/{name}") for name in dims}
+    fact = warehouse.fact_order_lines(staging, tables["dim_geography"], tables["dim_shipping"])
+    fact.write.mode("errorifexists").parquet(f"{stage_root}/fact_order_lines")
+    tables["fact_order_lines"] = spark.read.parquet(f"{stage_root}/fact_order_lines")
     report = warehouse.key_violations(tables)
     rows = report.collect()
     bad = [r for r in rows if r["null_keys"] or r["duplicate_keys"]]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cargoline.operators import cleaning, warehouse
 from cargoline.schema import CALENDAR_END, CALENDAR_START
 from cargoline.sources.steps import finished_step, input_fingerprint, record_step
-from cargoline.sources.storage import run_folder
+from cargoline.sources.storage import run_folder, write_parquet_all
 from cargoline.sources.tables import read_export
 
 STAGING_TABLE = "staging.order_lines"
@@ -128,14 +128,15 @@ def write_star(spark: SparkSession, data_dir: str) -> str:
     cleaning.clean_order_lines(raw).write.mode("errorifexists").parquet(f"{root}/staging")
     # Dimensions read the written clean lines: the text work is already done.
     staging = spark.read.parquet(f"{root}/staging")
-    for name, df in (
-        ("dim_customer", warehouse.dim_customer(staging)),
-        ("dim_product", warehouse.dim_product(staging)),
-        ("dim_geography", warehouse.dim_geography(staging)),
-        ("dim_shipping", warehouse.dim_shipping(staging)),
-        ("dim_date", warehouse.dim_date(spark)),
-    ):
-        df.write.mode("errorifexists").parquet(f"{root}/{name}")
+    write_parquet_all(
+        {
+            f"{root}/dim_customer": warehouse.dim_customer(staging),
+            f"{root}/dim_product": warehouse.dim_product(staging),
+            f"{root}/dim_geography": warehouse.dim_geography(staging),
+            f"{root}/dim_shipping": warehouse.dim_shipping(staging),
+            f"{root}/dim_date": warehouse.dim_date(spark),
+        }
+    )
     geography = spark.read.parquet(f"{root}/dim_geography")
     shipping = spark.read.parquet(f"{root}/dim_shipping")
     fact = warehouse.fact_order_lines(staging, geography, shipping)

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,3 +34,19 @@ def new_run_id() -> str:
 def run_folder(spark: SparkSession, purpose: str, run_id: str | None = None) -> str:
     """A folder for one run of ``purpose`` under the shared folder; it does not exist yet."""
     return f"{shared_dir(spark)}/cargoline/{purpose}/{run_id or new_run_id()}"
+
+
+def write_parquet_all(frames: Mapping[str, DataFrame], max_parallel: int = 8) -> None:
+    """Write each DataFrame to its own new folder, as concurrent Spark jobs.
+
+    Independent small writes (such as dimensions) then share the cluster
+    instead of queueing; the first failure is raised after all have finished.
+    """
+    def write(item: tuple[str, DataFrame]) -> None:
+        path, df = item
+        df.write.mode("errorifexists").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
+        futures = [pool.submit(write, item) for item in frames.items()]
+    for f in futures:
+        f.result()
