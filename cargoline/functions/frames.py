@@ -61,7 +61,7 @@ def cumulative_counts(
     df: DataFrame,
     value_col: str,
     group_cols: Sequence[str] = (),
-    n_buckets: int = 256,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Count, per group, the rows whose value is at most each distinct value.
 
@@ -72,7 +72,12 @@ def cumulative_counts(
     run within each range in parallel and are shifted by the sizes of the
     ranges before it. The answer is exact; only the cut points are estimated.
     ``group_cols`` should name a handful of groups, such as measure names.
+    Without ``n_buckets`` the number of ranges follows the session's shuffle
+    parallelism (between 8 and 1024), so the running sums spread over about as
+    many tasks as the cluster is configured to use.
     """
+    if n_buckets is None:
+        n_buckets = min(max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8), 1024)
     g = list(group_cols)
     ungrouped = not g
     if ungrouped:
