@@ -367,15 +367,20 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_staging(spark, data_dir)
 
 
+def _staged_from_shared_clean_lines(spark: SparkSession, data_dir: str) -> None:
+    # The shared star already holds this export's clean lines as written files.
+    jobs.load_staging(spark, built_star(spark, data_dir).staging)
+
+
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, stage and build the warehouse; returns the key check per table."""
-    _loaded_staging(spark, data_dir)
+    """Stage the clean lines and build the warehouse; returns the key check per table."""
+    _staged_from_shared_clean_lines(spark, data_dir)
     return jobs.build_star_schema(spark, spark.table(STAGING_TABLE))
 
 
 def validate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse from the export and report every check on it."""
-    _loaded_staging(spark, data_dir)
+    _staged_from_shared_clean_lines(spark, data_dir)
     jobs.build_star_schema(spark, spark.table(STAGING_TABLE))
     return jobs.validate_star_schema(spark, star_from_catalog(spark))
 
@@ -431,7 +436,7 @@ def stream_late_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_updates_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, run the status stream, and merge current statuses into the fact table."""
-    _loaded_staging(spark, data_dir)
+    _staged_from_shared_clean_lines(spark, data_dir)
     jobs.build_star_schema(spark, spark.table(STAGING_TABLE))
     store, _ = _status_run(spark, data_dir)
     return jobs.apply_status_to_fact(spark, read_current_status(store))
