@@ -72,10 +72,8 @@ def blank_text_to_null(df: DataFrame) -> DataFrame:
 
 def load_staging(spark: SparkSession, clean: DataFrame, table: str = STAGING_TABLE) -> DataFrame:
     """Replace the staging table with the clean lines; returns source and loaded row counts."""
-    source_rows = clean.count()
     replace_tables(spark, {table: blank_text_to_null(clean)})
-    loaded = spark.table(table).count()
-    return spark.createDataFrame([(source_rows, loaded)], "source_rows bigint, loaded_rows bigint")
+    return validation.load_row_check(clean, spark.table(table))
 
 
 def build_star_schema(
