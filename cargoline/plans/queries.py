@@ -406,7 +406,7 @@ def dedup_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _status_run(spark: SparkSession, data_dir: str) -> tuple[BatchStore, str]:
     root = run_folder(spark, "order_status")
-    known = updates.known_lines(read_export(spark, data_dir))
+    known = updates.known_lines(built_star(spark, data_dir).staging)
     table = upsert_current_status(
         _feed_stream(spark, data_dir), known, f"{root}/current", f"{root}/quarantine", f"{root}/checkpoint"
     )
@@ -428,7 +428,7 @@ def quarantine_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery reports and late reports per event day, late messages included."""
     root = run_folder(spark, "late_rate_by_day")
-    known = updates.known_lines(read_export(spark, data_dir))
+    known = updates.known_lines(built_star(spark, data_dir).staging)
     return late_rate_by_day(
         _feed_stream(spark, data_dir), known, read_updates(spark, data_dir), f"{root}/days", f"{root}/checkpoint"
     )
