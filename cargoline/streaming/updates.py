@@ -92,6 +92,11 @@ def upsert_current_status(
     return store
 
 
+def compact_current_status(store: BatchStore) -> str | None:
+    """Fold the committed batches into one current-status snapshot, so reads stay cheap."""
+    return store.compact(fold_current_status)
+
+
 def read_current_status(store: BatchStore) -> DataFrame | None:
     """The current-status table: the latest message per line over all committed batches."""
     rows = store.read()

@@ -12,6 +12,7 @@ from cargoline.sources.storage import run_folder
 from cargoline.sources.tables import read_export, read_updates
 from cargoline.streaming.ingest import ingest_summary, start_export_ingest
 from cargoline.streaming.updates import (
+    compact_current_status,
     dedup_updates,
     late_rate_by_day,
     read_current_status,
@@ -52,12 +53,14 @@ def test_current_status_across_batches_equals_batch_view(spark, feed_dir):
     export = read_export(spark, feed_dir)
     known = updates.known_lines(export)
     landing = f"{root}/landing"
-    for part in parts:
+    for i, part in enumerate(parts):
         part.write.mode("append").parquet(landing)
         store = upsert_current_status(read_update_stream(spark, landing), known, f"{root}/current",
                                       f"{root}/quarantine", f"{root}/ckpt")
+        if i == 1:
+            compact_current_status(store)  # later batches land on top of a snapshot
     got = read_current_status(store).select(*updates.CURRENT_STATUS_COLUMNS)
-    assert len(store.committed()) >= len(parts)
+    assert len(store.committed()) == 2
     want = updates.stream_status(feed, export).select(*updates.CURRENT_STATUS_COLUMNS)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "current status")
 
