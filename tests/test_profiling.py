@@ -61,3 +61,34 @@ def test_approx_reports_meet_their_error_bounds(spark, data_dir):
         assert abs(r.lines_approx - counts[r.product_id]) <= 0.005 * n
     must = counts[counts > counts.iloc[9] + 0.01 * n].index
     assert set(must) <= {r.product_id for r in top}
+
+
+def _within_rank(values, v, q, tol=0.01) -> bool:
+    """Some position of v in the sorted values lies within tol * n of q * n (one extra for 0- or 1-based counting)."""
+    ordered = sorted(values)
+    n = len(ordered)
+    positions = [i for i, x in enumerate(ordered) if x == v]
+    return bool(positions) and any(abs(i - q * n) <= tol * n + 1 for i in positions)
+
+
+def test_quantile_sketches_meet_their_rank_bounds(spark, data_dir):
+    from cargoline.plans.star import star_from_export
+
+    folder = data_dir("sf0.01")
+    star = star_from_export(spark, folder)
+    fact = star.fact.toPandas()
+    modes = dict(star.dim_shipping.select("shipping_id", "shipping_mode").collect())
+    lines = fact[(fact.is_cancelled == 0) & fact.delay_days.notna()]
+    for r in Q.approx_delay_quantiles(spark, folder).collect():
+        delays = lines[lines.shipping_id.map(modes) == r.shipping_mode].delay_days.tolist()
+        assert r.n == len(delays)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _within_rank(delays, v, q), (r.shipping_mode, q, v)
+    categories = dict(star.dim_product.select("product_id", "category").collect())
+    fact["category"] = fact.product_id.map(categories)
+    for r in Q.approx_profit_quantiles(spark, folder).collect():
+        group = fact[fact.category == r.category] if r.category is not None else fact[fact.category.isna()]
+        profits = [float(p) for p in group.profit.dropna()]
+        assert r.n == len(profits)
+        for q, v in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            assert _within_rank(profits, v, q), (r.category, q, v)
