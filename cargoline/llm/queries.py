@@ -14,6 +14,8 @@ from cargoline.llm.chat_format import format_chats, parsed_turns, trained_text
 from cargoline.llm.decontamination import build_index, leaked_passages
 from cargoline.llm.language_id import predict_language, train_language_model
 from cargoline.llm.near_duplicates import near_duplicates
+from cargoline.llm.quality import quality_score, train_quality_model
+from cargoline.llm.repeated_passages import repeated_passages
 from cargoline.llm.secrets import secret_spans
 from cargoline.llm.source_mix import mix_sources
 from cargoline.llm.vector_search import top_matches
@@ -97,3 +99,17 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality by a model that learns from three quarters of the labels."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", _held_out(4, 2).alias("held_out"))
+    labels = _read(spark, data_dir, "labels").where(~_held_out(4, 2))
+    model = train_quality_model(docs, labels)
+    scored = docs.select("doc_id", "held_out", quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def passages_in_several_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 or more words that another document also has."""
+    return repeated_passages(_read(spark, data_dir, "documents"))
