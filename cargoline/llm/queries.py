@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cargoline.llm.chat_format import format_chats, parsed_turns, trained_text
 from cargoline.llm.decontamination import build_index, leaked_passages
 from cargoline.llm.language_id import predict_language, train_language_model
+from cargoline.llm.language_model import score_texts
 from cargoline.llm.near_duplicates import near_duplicates
 from cargoline.llm.quality import quality_score, train_quality_model
 from cargoline.llm.repeated_passages import repeated_passages
@@ -113,3 +114,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_in_several_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of 50 or more words that another document also has."""
     return repeated_passages(_read(spark, data_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable a language model learned from six sevenths of the documents finds each of them."""
+    return score_texts(_read(spark, data_dir, "documents"), ~_held_out(7, 2))
