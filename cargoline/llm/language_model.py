@@ -36,11 +36,12 @@ SHORT_WORD = 3
 BLOCK_WORDS = 1_000_000
 CONTEXTS = 3
 # Slots of each context's table, which every task holds.
-SLOT_BITS = 19
+SLOT_BITS = 21
 GATES = 12
-REFINED_STEPS = 24
+REFINED_STEPS = 96
 # Words that teach the mixer: it has a few hundred numbers to learn.
 MIXER_WORDS = 20_000
+LEARNING_RATE = 0.05
 
 _BLOCK = "block long, ids binary, places binary, ends binary, trained binary, kinds binary, hashes binary, word_kinds binary, spelled binary, word_ends binary, seen binary"
 _END = np.uint64(1)
@@ -145,7 +146,7 @@ class BitMixer:
     def chance(self, inputs: list[np.ndarray], gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probability of a 1; also the mixed odds and the refinement cell."""
         odds = sum(self.weights[gate, i] * x for i, x in enumerate(inputs)).clip(-11.9, 11.9)
-        cell = (odds + 12).astype(np.int64)
+        cell = ((odds + 12) * (REFINED_STEPS / 24)).astype(np.int64)
         return ((_sigmoid(odds) + self.refined[gate, cell]) / 2).clip(1e-6, 1 - 1e-6), odds, cell
 
     def prices(self, spelled: np.ndarray, ends: np.ndarray, kinds: np.ndarray) -> np.ndarray:
@@ -165,7 +166,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _steps() -> np.ndarray:
-    return np.arange(REFINED_STEPS) - REFINED_STEPS / 2 + 0.5
+    return (np.arange(REFINED_STEPS) + 0.5) * (24 / REFINED_STEPS) - 12
 
 
 def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -179,17 +180,19 @@ def _gates(total: np.ndarray) -> np.ndarray:
 def _learn(counts: np.ndarray, spelled: np.ndarray, ends: np.ndarray, kinds: np.ndarray) -> BitMixer:
     """Learn weights and refinement online from words whose own counts are taken off."""
     mixer = BitMixer(np.stack([_odds(*c) for c in counts]), _gates(counts[0].sum(axis=0)))
-    for at in range(0, len(ends), 64):
-        part, begin = ends[at : at + 64], ends[at - 1] if at else 0
-        rate = 0.02 + 0.3 / (1 + at / 640)
-        for _, slots, bit in _slots(spelled[begin : part[-1]], part - begin, kinds[at : at + 64]):
+    squares = np.full_like(mixer.weights, 1e-3)
+    for at in range(0, len(ends), 32):
+        part, begin = ends[at : at + 32], ends[at - 1] if at else 0
+        for _, slots, bit in _slots(spelled[begin : part[-1]], part - begin, kinds[at : at + 32]):
             own = np.stack([1 - bit, bit]).astype(float)
             left = [np.maximum(c[:, s] - own, 0) for c, s in zip(counts, slots)]
             inputs, gate = [_odds(*x) for x in left], _gates(left[0].sum(axis=0))
             _, odds, cell = mixer.chance(inputs, gate)
             error = bit - _sigmoid(odds)
-            for i, x in enumerate(inputs):
-                np.add.at(mixer.weights[:, i], gate, (rate * error * x / len(bit)).astype(np.float32))
+            # Each weight's step shrinks with the errors it has already answered for.
+            slope = np.stack([np.bincount(gate, error * x, minlength=GATES) for x in inputs], axis=1)
+            squares += slope**2
+            mixer.weights += (LEARNING_RATE * slope / np.sqrt(squares)).astype(np.float32)
             np.add.at(mixer.refined, (gate, cell), (0.02 * (bit - mixer.refined[gate, cell])).astype(np.float32))
     return mixer
 
@@ -222,7 +225,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each task's context counts, and the words it draws for the mixer."""
-        tables = np.zeros((CONTEXTS, 2, 1 << SLOT_BITS))
+        tables = np.zeros((CONTEXTS, 2 << SLOT_BITS), np.int64)
         for batch in batches:
             for row in batch.to_pylist():
                 b = _unpack(row)
@@ -233,12 +236,11 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
                     n = b["seen"][learned[at : at + 50_000]]
                     for word, slots, bit in _slots(spell[0][begin : part[-1]], part - begin, b["word_kinds"][learned[at : at + 50_000]]):
                         for table, slot in zip(tables, slots):
-                            both = np.bincount(slot * 2 + bit, n[word], minlength=2 << SLOT_BITS)
-                            table += both.reshape(-1, 2).T
+                            np.add.at(table, slot * 2 + bit, n[word])
                 drawn = b["places"][np.repeat(b["trained"], np.diff(b["ends"], prepend=0)) > 0][::every]
                 text, ends = _spelling(b, drawn)
                 yield pa.record_batch([pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in (text, ends, b["word_kinds"][drawn]))], names=["slot", "zeros", "ones", "spelled", "ends", "kinds"])
-        flat = tables.transpose(0, 2, 1).reshape(-1, 2).astype(np.int64)
+        flat = tables.reshape(-1, 2)
         some = np.flatnonzero(flat.any(axis=1))
         yield pa.record_batch([pa.array(some.astype(np.int32)), pa.array(flat[some, 0]), pa.array(flat[some, 1]), *(pa.nulls(len(some), pa.binary()) for _ in range(3))], names=["slot", "zeros", "ones", "spelled", "ends", "kinds"])
 
