@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargoline.llm.components import connected_components
-from cargoline.llm.storage import stored
+from cargoline.llm.storage import only_near, stored
 from cargoline.llm.tokens import mix, salts, shingles, words_of
 
 SHINGLE_WORDS = 5
@@ -159,11 +159,12 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, min_percent: int
     """The pairs (a, b) that pass the estimate and then the comparison of full sets."""
 
     def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        table = only_near(table, "row_id", pairs.select(F.explode(F.array("a", "b")).alias("id")))
         left = table.select(F.col("row_id").alias("a"), F.col(column).alias("left"))
         right = table.select(F.col("row_id").alias("b"), F.col(column).alias("right"))
         return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
 
-    likely = with_both(pairs, sets, "registers").mapInArrow(_estimated(min_percent / 100), "a long, b long")
+    likely = stored(with_both(pairs, sets, "registers").mapInArrow(_estimated(min_percent / 100), "a long, b long"), "near_duplicates/likely")
     return with_both(likely, texts, "text").mapInArrow(_confirmed(min_percent), "a long, b long")
 
 
@@ -194,6 +195,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = stored(keys.join(pivots.select("band", "pivot"), "band"), "near_duplicates/bands")
 
     stars = keys.where("pivot < row_id").select(F.col("pivot").alias("a"), F.col("row_id").alias("b")).distinct()
+    stars = stored(stars, "near_duplicates/pairs")
     linked = stored(_links(stars, sets, texts, min_percent), "near_duplicates/links")
     star_groups = connected_components(linked, "a", "b")
 
@@ -210,6 +212,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
+    across = stored(across, "near_duplicates/pairs")
     more = stored(_links(across, sets, texts, min_percent), "near_duplicates/links")
 
     ties = members.where("row_id <> set_id").select(F.col("set_id").alias("a"), F.col("row_id").alias("b"))

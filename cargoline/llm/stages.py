@@ -20,12 +20,10 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """Keep one document of every group of near duplicates, and one row of every repeated id."""
-    groups = near_duplicates(docs)
-    out = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    groups = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("kept").alias("__kept"))
     first = Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))
-    one = out.join(repeated, "doc_id", "left_semi").withColumn("__row", F.row_number().over(first)).where("__row = 1")
-    return out.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(one.select(docs.columns))
+    kept = docs.join(groups, "doc_id").where("__kept").withColumn("__row", F.row_number().over(first)).where("__row = 1")
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

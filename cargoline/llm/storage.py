@@ -3,9 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cargoline.sources.storage import run_folder
 
+# Hash slots of a row filter: at most this many numbers are broadcast.
+FILTER_SLOTS = 1 << 20
+
+
+def only_near(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose key shares a hash slot with one of the single column ``wanted``.
+
+    Keeps every wanted row and few others, so that an exact join after it shuffles
+    little. What is broadcast stays bounded however many keys are wanted.
+    """
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_SLOTS))
+    slots = wanted.select(slot(F.col(wanted.columns[0])).alias("__slot")).distinct()
+    return df.join(F.broadcast(slots), slot(F.col(key)) == F.col("__slot"), "left_semi")
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and return the written table.
