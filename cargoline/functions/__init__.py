@@ -11,14 +11,12 @@ from cargoline.functions.columns import (
     year_month,
 )
 from cargoline.functions.frames import (
-    bounded_broadcast,
     cumulative_counts,
     dense_sorted_ids,
     join_null_safe,
 )
 
 __all__ = [
-    "bounded_broadcast",
     "cumulative_counts",
     "dense_sorted_ids",
     "flag",

@@ -1,8 +1,7 @@
 """DataFrame helpers that keep work distributed.
 
 Each helper exists because the obvious one-liner would funnel data through
-one task: a global window for numbering or cumulative counts, or a broadcast
-of a table whose size nobody checked.
+one task: a global window for numbering or cumulative counts.
 """
 
 from __future__ import annotations
@@ -13,16 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a reference table may have before it is joined by shuffle instead of broadcast.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger tables stay shuffled."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null equals null; the right copies of the keys are dropped."""
     keys = list(keys)
@@ -73,11 +62,11 @@ def cumulative_counts(
     ranges before it. The answer is exact; only the cut points are estimated.
     ``group_cols`` should name a handful of groups, such as measure names.
     Without ``n_buckets`` the number of ranges follows the session's shuffle
-    parallelism (between 8 and 1024), so the running sums spread over about as
+    parallelism (8 at least), so the running sums spread over about as
     many tasks as the cluster is configured to use.
     """
     if n_buckets is None:
-        n_buckets = min(max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8), 1024)
+        n_buckets = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 8)
     g = list(group_cols)
     ungrouped = not g
     if ungrouped:

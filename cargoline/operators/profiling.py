@@ -257,29 +257,17 @@ def delivery_status_counts(raw: DataFrame) -> DataFrame:
 def status_crosstab(raw: DataFrame) -> DataFrame:
     """Rows for every pair of order status and delivery status, zero when the pair never occurs.
 
-    A pivot over the delivery statuses fills the missing pairs; null statuses
-    on either side are left out.
+    Statuses are compared as stored, so labels that differ only in case stay
+    apart; null statuses on either side are left out.
     """
-    present = raw.where(F.col("order_status").isNotNull() & F.col("delivery_status").isNotNull())
-    statuses = raw.where(F.col("order_status").isNotNull()).select("order_status").distinct()
-    deliveries = [
-        r[0]
-        for r in raw.where(F.col("delivery_status").isNotNull()).select("delivery_status").distinct().collect()
-    ]
-    if not deliveries:
-        return statuses.select("order_status", F.lit(None).cast("string").alias("delivery_status"),
-                               F.lit(0).cast("bigint").alias("n_lines")).where(F.lit(False))
-    wide = present.groupBy("order_status").pivot("delivery_status", sorted(deliveries)).count()
-    wide = statuses.join(wide, "order_status", "left")
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(d).alias("delivery_status"), F.coalesce(F.col(f"`{d}`"), F.lit(0)).cast("bigint").alias("n_lines"))
-                for d in sorted(deliveries)
-            ]
-        )
+    counts = raw.groupBy("order_status", "delivery_status").agg(F.count(F.lit(1)).alias("n_lines"))
+    # One row that lists the few delivery labels, set beside every order status.
+    labels = counts.agg(F.collect_set("delivery_status").alias("labels"))
+    statuses = counts.where("order_status is not null").select("order_status").distinct()
+    pairs = statuses.join(F.broadcast(labels)).select("order_status", F.explode("labels").alias("delivery_status"))
+    return pairs.join(counts, ["order_status", "delivery_status"], "left").select(
+        "order_status", "delivery_status", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines")
     )
-    return wide.select("order_status", stacked.alias("kv")).select("order_status", "kv.delivery_status", "kv.n_lines")
 
 
 def late_rule_crosstab(raw: DataFrame) -> DataFrame:

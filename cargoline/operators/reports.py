@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoline.functions import (
-    bounded_broadcast,
     cumulative_counts,
     flag,
     join_null_safe,
@@ -268,7 +267,7 @@ def sliced_metrics(
     reached as ``geo_country``, ``geo_state`` and ``geo_city``.
     """
     filters = dict(filters or {})
-    wanted = list(by) + list(filters)
+    wanted = list(dict.fromkeys([*by, *filters]))
     lines = fact
     joined: dict[str, list[str]] = {}
     geo_aliases = {"geo_country": "country", "geo_state": "state", "geo_city": "city"}
@@ -470,7 +469,7 @@ def promise_gap_by_mode(
         & (F.col("__p_from") <= F.col("order_date"))
         & (F.col("__p_to").isNull() | (F.col("order_date") <= F.col("__p_to")))
     )
-    matched = lines.join(bounded_broadcast(prom), cond, "left")
+    matched = lines.join(prom, cond, "left")
     order = F.col("order_id")
     lacking = F.col("promised_days").isNull() | F.col("actual_days").isNull()
     out = matched.groupBy("market", "shipping_mode").agg(

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cargoline.functions import bounded_broadcast, dense_sorted_ids, flag, trim_space
+from cargoline.functions import dense_sorted_ids, flag, trim_space
 from cargoline.schema import CALENDAR_END, CALENDAR_START, DESTINATION_COLUMNS, GEOGRAPHY_COLUMNS
 
 # Primary key of each warehouse table.
@@ -30,7 +30,11 @@ PRIMARY_KEYS = {
 
 def dim_customer(staging: DataFrame) -> DataFrame:
     """One row per customer; each attribute is its own largest non-null value."""
-    return staging.groupBy("customer_id").agg(
+    # Distinct attribute rows first: maxima of text sort their input, and these are few.
+    attributes = staging.select(
+        "customer_id", "customer_segment", "customer_city", "customer_state", "customer_country"
+    ).distinct()
+    return attributes.groupBy("customer_id").agg(
         F.max("customer_segment").alias("segment"),
         F.max("customer_city").alias("city"),
         F.max("customer_state").alias("state"),
@@ -40,7 +44,10 @@ def dim_customer(staging: DataFrame) -> DataFrame:
 
 def dim_product(staging: DataFrame) -> DataFrame:
     """One row per product; name, category, department and price each take their largest value."""
-    return staging.groupBy(F.col("product_card_id").alias("product_id")).agg(
+    attributes = staging.select(
+        "product_card_id", "product_name", "category_name", "department_name", "product_price"
+    ).distinct()
+    return attributes.groupBy(F.col("product_card_id").alias("product_id")).agg(
         F.max("product_name").alias("product"),
         F.max("category_name").alias("category"),
         F.max("department_name").alias("department"),
@@ -271,7 +278,7 @@ def price_drift_check(staging: DataFrame, catalog: DataFrame, tolerance: float =
         & (F.col("__from") <= lines["__date"])
         & (F.col("__until").isNull() | (lines["__date"] < F.col("__until")))
     )
-    matched = lines.join(bounded_broadcast(ranges), cond, "left")
+    matched = lines.join(ranges, cond, "left")
     diff = F.abs(F.col("product_price") - F.col("__catalog_price"))
     has_version = F.col("__pid").isNotNull()
     return matched.groupBy(F.col("product_card_id").alias("product_id")).agg(

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from cargoline.operators import cleaning, reports, updates, validation, warehouse
 from cargoline.plans.star import STAGING_TABLE, WAREHOUSE_NAMESPACE, WAREHOUSE_TABLES, Star, star_from_catalog
 from cargoline.schema import CLEAN_COLUMNS, ORDER_EXPORT
-from cargoline.sources.catalog import replace_tables, table_location
+from cargoline.sources.catalog import new_locations, point_tables, replace_tables, table_location
 from cargoline.sources.steps import finished_step, input_fingerprint, record_step
 from cargoline.sources.storage import new_run_id, run_folder, write_parquet_all
 from cargoline.sources.tables import read_export
@@ -81,14 +81,14 @@ def build_star_schema(
 ) -> DataFrame:
     """Build the six warehouse tables, check their keys, and only then replace them.
 
-    The tables are first written to new folders that no reader sees; keys are
+    The tables are written once, to new folders that no reader sees; keys are
     checked on those files, and the catalog entries move to the new folders
     only if every key is present and unique. On a violation the job fails and
     the previous warehouse stays in place. The fact table is built from the
     staged geography and shipping dimensions, so its keys match them exactly.
     """
-    run_id = new_run_id()
-    stage_root = run_folder(spark, "warehouse_stage", run_id)
+    locations = new_locations(spark, [f"{namespace}.{name}" for name in WAREHOUSE_TABLES])
+    folder = {name: locations[f"{namespace}.{name}"] for name in WAREHOUSE_TABLES}
     customer = warehouse.dim_customer(staging)
     product = warehouse.dim_product(staging)
     geography = warehouse.dim_geography(staging)
@@ -102,17 +102,17 @@ def build_star_schema(
         "dim_shipping": shipping,
         "dim_date": calendar,
     }
-    write_parquet_all({f"{stage_root}/{name}": df for name, df in dims.items()})
-    tables = {name: spark.read.parquet(f"{stage_root}/{name}") for name in dims}
+    write_parquet_all({folder[name]: df for name, df in dims.items()})
+    tables = {name: spark.read.parquet(folder[name]) for name in dims}
     fact = warehouse.fact_order_lines(staging, tables["dim_geography"], tables["dim_shipping"])
-    fact.write.mode("errorifexists").parquet(f"{stage_root}/fact_order_lines")
-    tables["fact_order_lines"] = spark.read.parquet(f"{stage_root}/fact_order_lines")
+    fact.write.mode("errorifexists").parquet(folder["fact_order_lines"])
+    tables["fact_order_lines"] = spark.read.parquet(folder["fact_order_lines"])
     report = warehouse.key_violations(tables)
     rows = report.collect()
     bad = [r for r in rows if r["null_keys"] or r["duplicate_keys"]]
     if bad:
         raise KeyViolation(f"primary keys violated, warehouse left unchanged: {[r.asDict() for r in bad]}")
-    replace_tables(spark, {f"{namespace}.{name}": tables[name] for name in WAREHOUSE_TABLES}, run_id)
+    point_tables(spark, locations)
     return spark.createDataFrame(rows, report.schema)
 
 

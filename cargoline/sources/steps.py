@@ -75,7 +75,7 @@ def input_fingerprint(df: DataFrame) -> str:
     files = sorted(df.inputFiles())
     stats = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.max("_metadata.file_modification_time").cast("string").alias("mtime"),
+        F.unix_micros(F.max("_metadata.file_modification_time")).alias("mtime"),
         F.sum("_metadata.file_size").alias("weighted_size"),
     ).collect()[0]
     text = "\n".join([*files, str(stats["n"]), str(stats["mtime"]), str(stats["weighted_size"]), CODE_VERSION])
