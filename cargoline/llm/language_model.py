@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ SHORT_WORD = 3
 # Words of text that share one vocabulary; a longer document stands alone.
 BLOCK_WORDS = 1_000_000
 CONTEXTS = 3
+BLOCKS_PER_TABLE = 16
 # Slots of each context's table, which every task holds.
 SLOT_BITS = 21
 GATES = 12
@@ -43,7 +45,7 @@ REFINED_STEPS = 96
 MIXER_WORDS = 20_000
 LEARNING_RATE = 0.05
 
-_BLOCK = "block long, ids binary, places binary, ends binary, trained binary, kinds binary, hashes binary, word_kinds binary, spelled binary, word_ends binary, seen binary"
+_BLOCK = "block long, ids array<long>, places binary, ends binary, trained binary, kinds binary, hashes binary, word_kinds binary, spelled binary, word_ends binary, seen binary"
 _END = np.uint64(1)
 
 
@@ -64,23 +66,23 @@ def _document_kinds(words: Words) -> np.ndarray:
 
 def _block(number: int, parts: list[tuple]) -> pa.RecordBatch:
     """Pack documents into one row: their words as places in a shared vocabulary."""
-    ids, trained, kinds, sizes, hashes, word_kinds, starts, lengths, texts = (np.concatenate(x) for x in zip(*parts))
+    ids = np.concatenate([p[0] for p in parts])
+    trained, kinds, sizes, hashes, word_kinds, starts, lengths, texts = (np.concatenate(x) for x in list(zip(*parts))[1:])
     # A word of two kinds of documents has two prices.
     keys, first, places = np.unique(mix(hashes ^ word_kinds.astype(np.uint64)), return_index=True, return_inverse=True)
     seen = np.bincount(places, np.repeat(trained, sizes), minlength=len(keys)).astype(np.int64)
     begin, size = starts[first], lengths[first]
     ends = np.cumsum(size)
     spelled = texts[np.repeat(begin - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
-    columns = (ids, places.astype(np.int32), np.cumsum(sizes), trained.astype(np.uint8), kinds.astype(np.uint8), hashes[first], word_kinds[first].astype(np.uint8), spelled, ends, seen)
-    return pa.record_batch([pa.array([number]), *(pa.array([x.tobytes()], pa.binary()) for x in columns)], names=[c.split()[0] for c in _BLOCK.split(", ")])
+    columns = (places.astype(np.int32), np.cumsum(sizes), trained.astype(np.uint8), kinds.astype(np.uint8), hashes[first], word_kinds[first].astype(np.uint8), spelled, ends, seen)
+    return pa.record_batch([pa.array([number]), pa.array([ids.tolist()], pa.list_(pa.int64())), *(pa.array([x.tobytes()], pa.binary()) for x in columns)], names=[c.split()[0] for c in _BLOCK.split(", ")])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (row, text, trained) batches into blocks of documents."""
-    parts, held, size = [], 0, 0
-    number = None
+    """Turn (id, text, trained) batches into blocks of documents."""
+    parts, held, size, number = [], 0, 0, TaskContext.get().partitionId() << 32
     for batch in batches:
-        at, rows, learned = 0, batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+        at, rows, learned = 0, np.array(batch.column(0).to_pylist(), object), batch.column(2).to_numpy(zero_copy_only=False)
         for w in words_of(batch.column(1)):
             own = slice(at, at + w.n_docs)
             kinds = _document_kinds(w)
@@ -92,16 +94,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc = np.concatenate([w.doc, np.arange(w.n_docs)])[order]
             parts.append((rows[own], learned[own], kinds, w.counts() + 1, add(w.hash, _END), kinds[doc], starts + held, lengths, texts))
             held, size, at = held + len(texts), size + len(doc), at + w.n_docs
-            number = int(rows[own][0]) if number is None else number
             if size >= BLOCK_WORDS:
                 yield _block(number, parts)
-                parts, held, size, number = [], 0, 0, None
+                parts, held, size, number = [], 0, 0, number + 1
     if parts:
         yield _block(number, parts)
 
 
 def _unpack(row: dict) -> dict[str, np.ndarray]:
-    types = {"ids": np.int64, "places": np.int32, "ends": np.int64, "trained": np.uint8, "kinds": np.uint8, "hashes": np.uint64, "word_kinds": np.uint8, "spelled": np.uint8, "word_ends": np.int64, "seen": np.int64}
+    types = {"places": np.int32, "ends": np.int64, "trained": np.uint8, "kinds": np.uint8, "hashes": np.uint64, "word_kinds": np.uint8, "spelled": np.uint8, "word_ends": np.int64, "seen": np.int64}
     return {k: np.frombuffer(row[k], t) for k, t in types.items() if k in row}
 
 
@@ -200,17 +201,15 @@ def _learn(counts: np.ndarray, spelled: np.ndarray, ends: np.ndarray, kinds: np.
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probabilities of whole texts, learned from the rows where ``learn_from`` is true.
 
-    Returns one row per input row: the id, ``n_tokens`` (words and one end mark),
+    Returns one row per input row: the id as a long, ``held_out`` (not learned from), ``n_tokens`` (words and one end mark),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (tokens
     counted with add-one smoothing), ``score`` (the mixed bit predictors) and
     ``bits_per_byte`` of the normalised text. Null texts count as empty and have only
     the end mark. Without training rows every token is unknown. An empty table gives
     an empty result.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    # Texts carry their ids along as positions; the ids themselves may be of any type.
-    named = stored(rows.select("row", "id", "learn", "text"), "language_model/texts")
-    blocks = stored(named.select("row", "text", "learn").mapInArrow(_blocks, _BLOCK), "language_model/blocks")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
+    blocks = stored(texts.mapInArrow(_blocks, _BLOCK), "language_model/blocks")
 
     def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,7 +223,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     every = max(total // MIXER_WORDS, 1)
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each task's context counts, and the words it draws for the mixer."""
+        """Each task's counts of every context's slots."""
         tables = np.zeros((CONTEXTS, 2 << SLOT_BITS), np.int64)
         for batch in batches:
             for row in batch.to_pylist():
@@ -237,18 +236,26 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
                     for word, slots, bit in _slots(spell[0][begin : part[-1]], part - begin, b["word_kinds"][learned[at : at + 50_000]]):
                         for table, slot in zip(tables, slots):
                             np.add.at(table, slot * 2 + bit, n[word])
-                drawn = b["places"][np.repeat(b["trained"], np.diff(b["ends"], prepend=0)) > 0][::every]
-                text, ends = _spelling(b, drawn)
-                yield pa.record_batch([pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in (text, ends, b["word_kinds"][drawn]))], names=["slot", "zeros", "ones", "spelled", "ends", "kinds"])
         flat = tables.reshape(-1, 2)
         some = np.flatnonzero(flat.any(axis=1))
-        yield pa.record_batch([pa.array(some.astype(np.int32)), pa.array(flat[some, 0]), pa.array(flat[some, 1]), *(pa.nulls(len(some), pa.binary()) for _ in range(3))], names=["slot", "zeros", "ones", "spelled", "ends", "kinds"])
+        yield pa.record_batch([pa.array(some.astype(np.int32)), pa.array(flat[some, 0]), pa.array(flat[some, 1])], names=["slot", "zeros", "ones"])
+
+    def lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every so many training words, in order, for the mixer."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                b = _unpack(row)
+                drawn = b["places"][np.repeat(b["trained"], np.diff(b["ends"], prepend=0)) > 0][::every]
+                text, ends = _spelling(b, drawn)
+                yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in (text, ends, b["word_kinds"][drawn])], names=["spelled", "ends", "kinds"])
 
-    lessons = stored(blocks.drop("ids", "hashes", "kinds").mapInArrow(gathered, "slot int, zeros long, ones long, spelled binary, ends binary, kinds binary"), "language_model/lessons")
-    sums = lessons.where("slot is not null").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow()
+    # A task sends at most one full table, so it should count many blocks.
+    tasks = blocks.count() // BLOCKS_PER_TABLE + 1
+    counted = blocks.select("word_kinds", "spelled", "word_ends", "seen").coalesce(max(tasks, docs.sparkSession.sparkContext.defaultParallelism))
+    sums = counted.mapInArrow(gathered, "slot int, zeros long, ones long").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow()
     tables = np.zeros((CONTEXTS << SLOT_BITS, 2), np.float32)
     tables[sums["slot"].to_numpy()] = np.stack([sums["zeros"].to_numpy(), sums["ones"].to_numpy()], axis=1)
-    drawn = [(r["spelled"], r["ends"], r["kinds"]) for r in lessons.where("slot is null").select("spelled", "ends", "kinds").collect()]
+    drawn = [(r["spelled"], r["ends"], r["kinds"]) for r in blocks.drop("ids", "hashes", "seen", "kinds").mapInArrow(lessons, "spelled binary, ends binary, kinds binary").collect()]
     drawn.sort()
     texts, stops, kinds = [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)]
     at = 0
@@ -274,15 +281,14 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
                 add = lambda x: np.add.reduceat(x[tokens], begin)
                 score = add(price) - math.log10(KINDS)
                 yield pa.record_batch(
-                    [pa.array(b["ids"]), pa.array(b["ends"] - begin), pa.array(add((seen > 0).astype(np.int64))), pa.array(add(base)), pa.array(score), pa.array(-score / math.log10(2) / add(size))],
-                    names=["row", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"],
+                    [pa.array(row["ids"], pa.int64()), pa.array(b["trained"] == 0), pa.array(b["ends"] - begin), pa.array(add((seen > 0).astype(np.int64))), pa.array(add(base)), pa.array(score), pa.array(-score / math.log10(2) / add(size))],
+                    names=["id", "held_out", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"],
                 )
 
     known = words.drop("n").join(counts, "word").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("w"))
     known = known.select("block", F.col("w.place").alias("known"), "w.n")
-    result = blocks.join(known, "block", "left").mapInArrow(scored, "row long, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
-    names = named.select("row", "id", "learn")
-    return names.join(result, "row").select(F.col("id").alias(id_col), (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")
+    result = blocks.join(known, "block", "left").mapInArrow(scored, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
+    return result.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")
 
 
 def _spelling(b: dict[str, np.ndarray], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
