@@ -101,6 +101,13 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _block(number, parts)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The blocks of a batch, one at a time; their arrays stay where Arrow holds them."""
+    for i in range(len(batch)):
+        cells = {name: batch.column(name)[i] for name in batch.schema.names}
+        yield {k: v.as_buffer() if pa.types.is_binary(v.type) else v.as_py() for k, v in cells.items()}
+
+
 def _unpack(row: dict) -> dict[str, np.ndarray]:
     types = {"places": np.int32, "ends": np.int64, "trained": np.uint8, "kinds": np.uint8, "hashes": np.uint64, "word_kinds": np.uint8, "spelled": np.uint8, "word_ends": np.int64, "seen": np.int64}
     return {k: np.frombuffer(row[k], t) for k, t in types.items() if k in row}
@@ -213,7 +220,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
 
     def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 b = _unpack(row)
                 yield pa.record_batch([pa.array(np.full(len(b["seen"]), row["block"])), pa.array(np.arange(len(b["seen"]), dtype=np.int32)), pa.array(b["hashes"].view(np.int64)), pa.array(b["seen"])], names=["block", "place", "word", "n"])
 
@@ -226,7 +233,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
         """Each task's counts of every context's slots."""
         tables = np.zeros((CONTEXTS, 2 << SLOT_BITS), np.int64)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 b = _unpack(row)
                 learned = np.flatnonzero(b["seen"])
                 spell = _spelling(b, learned)
@@ -243,7 +250,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     def lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every so many training words, in order, for the mixer."""
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 b = _unpack(row)
                 drawn = b["places"][np.repeat(b["trained"], np.diff(b["ends"], prepend=0)) > 0][::every]
                 text, ends = _spelling(b, drawn)
@@ -268,7 +275,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 b = _unpack(row)
                 seen = np.zeros(len(b["seen"]), np.int64)
                 if row["known"] is not None:
