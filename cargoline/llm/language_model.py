@@ -39,6 +39,8 @@ CONTEXTS = 3
 BLOCKS_PER_TABLE = 16
 # Slots of each context's table, which every task holds.
 SLOT_BITS = 21
+# Slots in one batch of counts.
+SENT_SLOTS = 1 << 18
 GATES = 12
 REFINED_STEPS = 96
 # Words that teach the mixer: it has a few hundred numbers to learn.
@@ -244,8 +246,10 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
                         for table, slot in zip(tables, slots):
                             np.add.at(table, slot * 2 + bit, n[word])
         flat = tables.reshape(-1, 2)
-        some = np.flatnonzero(flat.any(axis=1))
-        yield pa.record_batch([pa.array(some.astype(np.int32)), pa.array(flat[some, 0]), pa.array(flat[some, 1])], names=["slot", "zeros", "ones"])
+        for at in range(0, len(flat), SENT_SLOTS):
+            part = flat[at : at + SENT_SLOTS]
+            some = np.flatnonzero(part.any(axis=1))
+            yield pa.record_batch([pa.array((some + at).astype(np.int32)), pa.array(part[some, 0]), pa.array(part[some, 1])], names=["slot", "zeros", "ones"])
 
     def lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every so many training words, in order, for the mixer."""
