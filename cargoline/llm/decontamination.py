@@ -31,6 +31,8 @@ COPIED, PARAPHRASED = 0.8, 0.6
 ANSWER_WORDS = 5
 # Passages searched for in one pass over the documents; more take further passes.
 ITEMS_PER_PASS = 20_000
+# Passages that one task multiplies; every task sends the driver a matrix of fixed size.
+ITEMS_PER_TASK = 1000
 
 LEAKS = "array<struct<item_id:long,cosine:double,shared:double,has_answer:boolean>>"
 
@@ -96,13 +98,12 @@ def _tf_idf(words: np.ndarray, vocabulary: np.ndarray, weight: np.ndarray) -> np
     return np.bincount(place[place >= 0], minlength=len(vocabulary)) * weight
 
 
-def _randomised_svd(passages: DataFrame, vocabulary: np.ndarray, weight: np.ndarray) -> np.ndarray:
+def _randomised_svd(passages: DataFrame, tasks: int, vocabulary: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Leading right singular vectors of the passages' TF-IDF matrix A.
 
     Each step multiplies A'A by a thin matrix: tasks sum their passages' part, and
     only those sums, of a size that does not depend on the number of passages, travel.
     """
-    spark_tasks = min(passages.rdd.getNumPartitions(), 32)
 
     def product(thin: np.ndarray) -> np.ndarray:
         def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +115,7 @@ def _randomised_svd(passages: DataFrame, vocabulary: np.ndarray, weight: np.ndar
                     total[used] += np.outer(row[used], row[used] @ thin[used])
             yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], names=["total"])
 
-        rows = passages.coalesce(spark_tasks).mapInArrow(part, "total binary").toLocalIterator()
+        rows = passages.coalesce(tasks).mapInArrow(part, "total binary").toLocalIterator()
         return sum((np.frombuffer(r["total"]).reshape(thin.shape) for r in rows), np.zeros(thin.shape))
 
     k = min(DIMENSIONS + OVERSAMPLE, len(vocabulary))
@@ -147,7 +148,7 @@ def build_index(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", i
         n, found = _document_frequencies(docs.select(text_col), vocabulary)
         # Half a document keeps weights above zero for words that all documents hold.
         weight = np.log((n + 1) / (found + 0.5))
-        latent = _randomised_svd(own.select("text"), vocabulary, weight)
+        latent = _randomised_svd(own.select("text"), len(items) // ITEMS_PER_TASK + 1, vocabulary, weight)
         vectors = np.stack([_tf_idf(w, vocabulary, weight) @ latent for w in words], axis=1).astype(np.float32)
         energy = np.append(weight**2, 0.0)
         least = 0.5 * min(energy[_places(vocabulary, w)].sum() * min(1, WINDOW / len(w)) for w in words)
