@@ -34,11 +34,13 @@ from cargoline.llm.tokens import Words, mix, salts, words_of
 KINDS = 16
 SHORT_WORD = 3
 # Words of text that share one vocabulary; a longer document stands alone.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 650_000
 CONTEXTS = 3
-BLOCKS_PER_TABLE = 16
+BLOCKS_PER_TABLE = 24
 # Slots of each context's table, which every task holds.
 SLOT_BITS = 21
+# Words whose bits are handled at once.
+SLICE_WORDS = 16_384
 # Slots in one batch of counts.
 SENT_SLOTS = 1 << 18
 GATES = 12
@@ -73,7 +75,7 @@ def _block(number: int, parts: list[tuple]) -> pa.RecordBatch:
     # A word of two kinds of documents has two prices.
     keys, first, places = np.unique(mix(hashes ^ word_kinds.astype(np.uint64)), return_index=True, return_inverse=True)
     seen = np.bincount(places, np.repeat(trained, sizes), minlength=len(keys)).astype(np.int64)
-    begin, size = starts[first], lengths[first]
+    begin, size = starts[first], lengths[first].astype(np.int64)
     ends = np.cumsum(size)
     spelled = texts[np.repeat(begin - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
     columns = (places.astype(np.int32), np.cumsum(sizes), trained.astype(np.uint8), kinds.astype(np.uint8), hashes[first], word_kinds[first].astype(np.uint8), spelled, ends, seen)
@@ -94,7 +96,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             add = lambda a, b: np.concatenate([a, np.full(w.n_docs, b, a.dtype)])[order]
             starts, lengths = add(w.start, len(w.data)), add(w.end - w.start, 1)
             doc = np.concatenate([w.doc, np.arange(w.n_docs)])[order]
-            parts.append((rows[own], learned[own], kinds, w.counts() + 1, add(w.hash, _END), kinds[doc], starts + held, lengths, texts))
+            parts.append((rows[own], learned[own], kinds, w.counts() + 1, add(w.hash, _END), kinds[doc].astype(np.uint8), starts + held, lengths.astype(np.int32), texts))
             held, size, at = held + len(texts), size + len(doc), at + w.n_docs
             if size >= BLOCK_WORDS:
                 yield _block(number, parts)
@@ -162,10 +164,10 @@ class BitMixer:
     def prices(self, spelled: np.ndarray, ends: np.ndarray, kinds: np.ndarray) -> np.ndarray:
         """log10 of each word's probability."""
         out = np.zeros(len(ends))
-        for at in range(0, len(ends), 50_000):
-            part = ends[at : at + 50_000]
+        for at in range(0, len(ends), SLICE_WORDS):
+            part = ends[at : at + SLICE_WORDS]
             begin = ends[at - 1] if at else 0
-            for word, slots, bit in _slots(spelled[begin : part[-1]], part - begin, kinds[at : at + 50_000]):
+            for word, slots, bit in _slots(spelled[begin : part[-1]], part - begin, kinds[at : at + SLICE_WORDS]):
                 p, _, _ = self.chance([self.stretched[i, s] for i, s in enumerate(slots)], self.gate[slots[0]])
                 out[at : at + len(part)] += np.bincount(word, np.log10(np.where(bit, p, 1 - p)), minlength=len(part))
         return out
@@ -239,10 +241,10 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
                 b = _unpack(row)
                 learned = np.flatnonzero(b["seen"])
                 spell = _spelling(b, learned)
-                for at in range(0, len(learned), 50_000):
-                    part, begin = spell[1][at : at + 50_000], spell[1][at - 1] if at else 0
-                    n = b["seen"][learned[at : at + 50_000]]
-                    for word, slots, bit in _slots(spell[0][begin : part[-1]], part - begin, b["word_kinds"][learned[at : at + 50_000]]):
+                for at in range(0, len(learned), SLICE_WORDS):
+                    part, begin = spell[1][at : at + SLICE_WORDS], spell[1][at - 1] if at else 0
+                    n = b["seen"][learned[at : at + SLICE_WORDS]]
+                    for word, slots, bit in _slots(spell[0][begin : part[-1]], part - begin, b["word_kinds"][learned[at : at + SLICE_WORDS]]):
                         for table, slot in zip(tables, slots):
                             np.add.at(table, slot * 2 + bit, n[word])
         flat = tables.reshape(-1, 2)
@@ -281,7 +283,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
         for batch in batches:
             for row in _rows(batch):
                 b = _unpack(row)
-                seen = np.zeros(len(b["seen"]), np.int64)
+                seen = np.zeros(len(b["word_ends"]), np.int64)
                 if row["known"] is not None:
                     seen[row["known"]] = row["n"]
                 price = model.prices(b["spelled"], b["word_ends"], b["word_kinds"])
@@ -298,7 +300,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
 
     known = words.drop("n").join(counts, "word").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("w"))
     known = known.select("block", F.col("w.place").alias("known"), "w.n")
-    result = blocks.join(known, "block", "left").mapInArrow(scored, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
+    result = blocks.drop("kinds", "hashes", "seen").join(known, "block", "left").mapInArrow(scored, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
     return result.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")
 
 
