@@ -145,16 +145,23 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return pa.array(_histograms(column), pa.binary())
 
     chosen = rows.where(draw < share[F.col(lang_col)]).select(F.col(lang_col).alias("lang"), draw.alias("draw"), F.col(text_col).alias("text"))
-    sample = chosen.select("lang", "draw", F.arrow_udf(histogram, "binary")("text").alias("shares")).collect()
-    sample.sort(key=lambda r: (r["draw"] / ROWS_PER_LANGUAGE * sizes[r["lang"]], r["lang"]))
-    shares = np.stack([np.frombuffer(r["shares"], np.float32) for r in sample]) if sample else np.zeros((0, BUCKETS), np.float32)
-    labels = np.array([languages.index(r["lang"]) for r in sample], int)
-    held = np.arange(len(sample)) % 5 == 4
-    table, bias = fit(shares[~held], labels[~held], len(languages))
+    sample = chosen.select("lang", "draw", F.arrow_udf(histogram, "binary")("text").alias("shares")).toArrow()
+    names, draws = sample["lang"].to_pylist(), sample["draw"].to_pylist()
+    order = sorted(range(len(names)), key=lambda i: (draws[i] / ROWS_PER_LANGUAGE * sizes[names[i]], names[i]))
+    # Every fifth row is held back; those rows come last.
+    held = order[4::5]
+    order = [row for i, row in enumerate(order) if i % 5 != 4] + held
+    taught = len(order) - len(held)
+    shares = np.empty((len(order), BUCKETS), np.float32)
+    for place, row in enumerate(order):
+        shares[place] = np.frombuffer(sample["shares"][row].as_buffer(), np.float32)
+    del sample
+    labels = np.array([languages.index(names[row]) for row in order], int)
+    table, bias = fit(shares[:taught], labels[:taught], len(languages))
     model = LanguageModel(languages, table, bias)
-    if held.any():
-        logits = shares[held] @ table + bias
-        truth = labels[held]
+    if held:
+        logits = shares[taught:] @ table + bias
+        truth = labels[taught:]
         loss = lambda t: -np.log(softmax(logits * t)[np.arange(len(truth)), truth] + 1e-12).mean()
         # Beyond 8 times as sharp, a few hundred rows can't tell scores apart.
         model.sharpness = min(np.geomspace(0.25, 8, 21), key=loss)
