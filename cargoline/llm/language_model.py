@@ -1,25 +1,27 @@
 """Score texts with a language model that mixes bit predictors, as a compressor does.
 
 A text is its lower-cased words, each spelled in bytes and closed by a space, then
-an end mark. Every bit is predicted from three hashed contexts within the word: all
-bytes so far, the last three, and the last two. A context's counts give a
-probability. Weights chosen by how much the longest context has seen mix the three in
-the logistic domain, and a table of past outcomes refines the mix. Weights and table
-are learned online, word by word, each word's own count taken off. A text's
-probability is the product over its bits, so it covers all that a decoder would need.
-
-The two longer contexts also know the document's kind: its most frequent short word,
+an end mark. Every bit is predicted from four contexts: the previous word with all
+bytes of this one so far, the bytes so far alone, the last three, and the last two. A
+context's counts give a probability. Weights chosen by how much the two longest
+contexts have seen mix the four in the logistic domain, and a table of past outcomes
+refines the mix. Weights and table are learned online in every block of text, each
+word's own count taken off, and averaged. A text's probability is the product over its
+bits, so it covers all that a decoder would need.
+
+The middle contexts also know the document's kind: its most frequent short word,
 hashed to a few values, which tells languages and styles apart. Naming the kind is
 paid for in the score.
 
-Given the kind, the price of a word does not depend on its neighbours. Blocks of text
-are therefore reduced to their distinct words, which are priced once per block.
+Counts of all contexts stand in one table, by the context's full hash and the byte that
+followed. Each block of text is joined with the contexts that occur in it. Within a
+block, a word after the same word has one price, so each such pair is priced once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -35,21 +37,29 @@ KINDS = 16
 SHORT_WORD = 3
 # Words of text that share one vocabulary; a longer document stands alone.
 BLOCK_WORDS = 650_000
-CONTEXTS = 3
-BLOCKS_PER_TABLE = 24
-# Slots of each context's table, which every task holds.
-SLOT_BITS = 21
-# Words whose bits are handled at once.
+CONTEXTS = 4
+# Word pairs whose bits are handled at once.
 SLICE_WORDS = 16_384
-# Slots in one batch of counts.
-SENT_SLOTS = 1 << 18
-GATES = 12
+# Rows in one batch of counts.
+SENT_ROWS = 1 << 18
+# Weight sets: steps of what the longest context has seen, times those of the next.
+PAIR_GATES, WORD_GATES = 6, 12
+GATES = PAIR_GATES * WORD_GATES
 REFINED_STEPS = 96
-# Words that teach the mixer: it has a few hundred numbers to learn.
-MIXER_WORDS = 20_000
+# Words that teach the mixer.
+LEAST_LESSONS = 20_000
+# Words between two updates of the mixer.
+LESSON_WORDS = 8
 LEARNING_RATE = 0.05
 
-_BLOCK = "block long, ids array<long>, places binary, ends binary, trained binary, kinds binary, hashes binary, word_kinds binary, spelled binary, word_ends binary, seen binary"
+_BLOCK = (
+    "block long, ids array<long>, places binary, ends binary, trained binary, hashes binary, spelled binary, word_ends binary, seen binary, "
+    "pair_words binary, pair_before binary, pair_kinds binary, pair_seen binary"
+)
+_TYPES = {
+    "places": np.int32, "ends": np.int64, "trained": np.uint8, "hashes": np.uint64, "spelled": np.uint8, "word_ends": np.int64, "seen": np.int64,
+    "pair_words": np.int32, "pair_before": np.uint64, "pair_kinds": np.uint8, "pair_seen": np.int64,
+}
 _END = np.uint64(1)
 
 
@@ -69,17 +79,25 @@ def _document_kinds(words: Words) -> np.ndarray:
 
 
 def _block(number: int, parts: list[tuple]) -> pa.RecordBatch:
-    """Pack documents into one row: their words as places in a shared vocabulary."""
+    """Pack documents into one row: their words as places among the distinct pairs of a word and the one before it."""
     ids = np.concatenate([p[0] for p in parts])
-    trained, kinds, sizes, hashes, word_kinds, starts, lengths, texts = (np.concatenate(x) for x in list(zip(*parts))[1:])
+    trained, sizes, hashes, kinds, starts, lengths, texts = (np.concatenate(x) for x in list(zip(*parts))[1:])
+    learned = np.repeat(trained, sizes)
+    before = np.roll(hashes, 1)
+    before[np.cumsum(sizes) - sizes] = 0
+    _, first, words = np.unique(hashes, return_index=True, return_inverse=True)
     # A word of two kinds of documents has two prices.
-    keys, first, places = np.unique(mix(hashes ^ word_kinds.astype(np.uint64)), return_index=True, return_inverse=True)
-    seen = np.bincount(places, np.repeat(trained, sizes), minlength=len(keys)).astype(np.int64)
+    _, pair, places = np.unique(mix(hashes ^ mix(before ^ salts(KINDS, seed=44)[kinds])), return_index=True, return_inverse=True)
+    count = lambda x, n: np.bincount(x, learned, minlength=n).astype(np.int64)
     begin, size = starts[first], lengths[first].astype(np.int64)
     ends = np.cumsum(size)
     spelled = texts[np.repeat(begin - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
-    columns = (places.astype(np.int32), np.cumsum(sizes), trained.astype(np.uint8), kinds.astype(np.uint8), hashes[first], word_kinds[first].astype(np.uint8), spelled, ends, seen)
-    return pa.record_batch([pa.array([number]), pa.array([ids.tolist()], pa.list_(pa.int64())), *(pa.array([x.tobytes()], pa.binary()) for x in columns)], names=[c.split()[0] for c in _BLOCK.split(", ")])
+    columns = {
+        "places": places, "ends": np.cumsum(sizes), "trained": trained, "hashes": hashes[first], "spelled": spelled, "word_ends": ends, "seen": count(words, len(first)),
+        "pair_words": words[pair], "pair_before": before[pair], "pair_kinds": kinds[pair], "pair_seen": count(places, len(pair)),
+    }
+    packed = [pa.array([columns[name].astype(kind).tobytes()], pa.binary()) for name, kind in _TYPES.items()]
+    return pa.record_batch([pa.array([number]), pa.array([ids.tolist()], pa.list_(pa.int64())), *packed], names=["block", "ids", *_TYPES])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +114,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             add = lambda a, b: np.concatenate([a, np.full(w.n_docs, b, a.dtype)])[order]
             starts, lengths = add(w.start, len(w.data)), add(w.end - w.start, 1)
             doc = np.concatenate([w.doc, np.arange(w.n_docs)])[order]
-            parts.append((rows[own], learned[own], kinds, w.counts() + 1, add(w.hash, _END), kinds[doc].astype(np.uint8), starts + held, lengths.astype(np.int32), texts))
+            parts.append((rows[own], learned[own], w.counts() + 1, add(w.hash, _END), kinds[doc].astype(np.uint8), starts + held, lengths.astype(np.int32), texts))
             held, size, at = held + len(texts), size + len(doc), at + w.n_docs
             if size >= BLOCK_WORDS:
                 yield _block(number, parts)
@@ -113,15 +131,15 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _unpack(row: dict) -> dict[str, np.ndarray]:
-    types = {"places": np.int32, "ends": np.int64, "trained": np.uint8, "kinds": np.uint8, "hashes": np.uint64, "word_kinds": np.uint8, "spelled": np.uint8, "word_ends": np.int64, "seen": np.int64}
-    return {k: np.frombuffer(row[k], t) for k, t in types.items() if k in row}
+    return {k: np.frombuffer(row[k], t) for k, t in _TYPES.items() if k in row}
 
 
-def _slots(spelled: np.ndarray, ends: np.ndarray, kinds: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
-    """For each of the 8 bits of every byte: the word, the slot in each context's table, and the bit.
+def _keys(b: dict[str, np.ndarray], pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For every byte of some pairs' words: the pair's position, the byte, and each context's hash with the byte as its last.
 
     Every word but the end mark is closed by a space.
     """
+    spelled, ends = _spelling(b, b["pair_words"][pairs])
     sizes = np.diff(ends, prepend=0)
     is_end = (sizes == 1) & (spelled[ends - 1] == 0)
     closed = sizes + ~is_end
@@ -131,28 +149,68 @@ def _slots(spelled: np.ndarray, ends: np.ndarray, kinds: np.ndarray) -> Iterator
     text[np.repeat(stops - closed - (ends - sizes), sizes) + np.arange(len(spelled))] = spelled
     place = np.arange(len(word)) - np.repeat(stops - closed, closed)
     codes = salts(256, seed=41)[text]
-    before = [np.where(place > k, np.roll(codes, k + 1), np.uint64(k)) for k in range(3)]
-    kind = salts(KINDS, seed=42)[kinds[word]]
+    last = [np.where(place > k, np.roll(codes, k + 1), np.uint64(k)) for k in range(3)]
+    kind = salts(KINDS, seed=42)[b["pair_kinds"][pairs]][word]
     # Hash of all bytes so far, from running sums of position-weighted codes.
     factors = salts(int(closed.max(initial=1)) + 1, seed=43)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * factors[place])])
     whole = sums[:-1] - np.repeat(sums[stops - closed], closed)
-    near = before[0] * np.uint64(3) + before[1] * np.uint64(5)
-    contexts = [mix(whole + kind), mix(near + before[2] * np.uint64(7) + kind), mix(near)]
-    for bit in range(7, -1, -1):
-        known = (text.astype(np.uint64) >> np.uint64(bit + 1)) | np.uint64(1 << (7 - bit))
-        step = known * np.uint64(0x9E3779B97F4A7C15)
-        slots = [(((c ^ step) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for c in contexts]
-        yield word, slots, (text >> bit) & 1
+    near = last[0] * np.uint64(3) + last[1] * np.uint64(5)
+    contexts = [whole + mix(b["pair_before"][pairs] + np.uint64(1))[word], whole + kind, near + last[2] * np.uint64(7) + kind, near]
+    byte = text.astype(np.uint64)
+    return word, text, [((mix(c ^ salt) & ~np.uint64(255)) | byte).view(np.int64) for c, salt in zip(contexts, salts(CONTEXTS, seed=45))]
+
+
+class ContextCounts:
+    """How often each byte followed each context, as a binary tree over the byte's bits."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, total = keys[order], np.concatenate([[0], np.cumsum(n[order])])
+        self.shared = np.zeros((len(keys), 9), np.float32)
+        # Keys that agree in all but their last bits stand next to each other.
+        for bits in range(9):
+            edges = np.concatenate([[0], np.flatnonzero(np.diff(self.keys >> bits)) + 1, [len(keys)]])
+            self.shared[:, 8 - bits] = np.repeat(np.diff(total[edges]), np.diff(edges))
+
+    def along(self, keys: np.ndarray) -> np.ndarray:
+        """How often each key's context was seen, then how often with the first 1, 2, ... 8 bits of its byte."""
+        if not len(self.keys):
+            return np.zeros((9, len(keys)), np.float32)
+        # Sorted keys are looked up in neighbouring memory.
+        keys, places = np.unique(keys, return_inverse=True)
+        # What shares most bits with a key stands right before or after it.
+        after = np.searchsorted(self.keys, keys)
+        out = np.zeros((len(keys), 9), np.float32)
+        for near in (np.maximum(after - 1, 0), np.minimum(after, len(self.keys) - 1)):
+            apart = (self.keys[near] ^ keys)[:, None] >> np.arange(8, -1, -1)
+            np.copyto(out, self.shared[near], where=apart == 0)
+        return np.ascontiguousarray(out[places].T)
+
+
+def _bits(text: np.ndarray, seen: list[np.ndarray], own: int) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
+    """For each of the 8 bits of every byte: the bit, each context's log odds of a 1, and the weight set; ``own`` counts are taken off."""
+    for i in range(8):
+        bit = (text >> (7 - i)) & 1
+        sign = bit.astype(np.float32) * 2 - 1
+        odds = [sign * np.log((np.maximum(s[i + 1] - own, 0) + np.float32(0.05)) / (s[i] - s[i + 1] + np.float32(0.05))) for s in seen]
+        pair, word = (np.minimum(np.log2(np.maximum(s[i] - own, 0) + 1), most - 1).astype(np.int64) for s, most in zip(seen, (PAIR_GATES, WORD_GATES)))
+        yield bit, odds, pair * WORD_GATES + word
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x))
+
+
+def _steps() -> np.ndarray:
+    return (np.arange(REFINED_STEPS) + 0.5) * (24 / REFINED_STEPS) - 12
 
 
 @dataclass
 class BitMixer:
-    """Counts of each context's slots, and what the online pass learned."""
+    """What the online pass learned: weights of the contexts, and outcomes by mixed odds."""
 
-    stretched: np.ndarray  # (contexts, slots): log odds of a 1
-    gate: np.ndarray  # (slots): weight set, by how much the longest context has seen
-    weights: np.ndarray = field(default_factory=lambda: np.full((GATES, CONTEXTS), 0.4, np.float32))
+    weights: np.ndarray = field(default_factory=lambda: np.full((GATES, CONTEXTS), 0.3, np.float32))
     refined: np.ndarray = field(default_factory=lambda: np.tile(_sigmoid(_steps()), (GATES, 1)).astype(np.float32))
 
     def chance(self, inputs: list[np.ndarray], gate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,52 +219,85 @@ class BitMixer:
         cell = ((odds + 12) * (REFINED_STEPS / 24)).astype(np.int64)
         return ((_sigmoid(odds) + self.refined[gate, cell]) / 2).clip(1e-6, 1 - 1e-6), odds, cell
 
-    def prices(self, spelled: np.ndarray, ends: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability."""
-        out = np.zeros(len(ends))
-        for at in range(0, len(ends), SLICE_WORDS):
-            part = ends[at : at + SLICE_WORDS]
-            begin = ends[at - 1] if at else 0
-            for word, slots, bit in _slots(spelled[begin : part[-1]], part - begin, kinds[at : at + SLICE_WORDS]):
-                p, _, _ = self.chance([self.stretched[i, s] for i, s in enumerate(slots)], self.gate[slots[0]])
-                out[at : at + len(part)] += np.bincount(word, np.log10(np.where(bit, p, 1 - p)), minlength=len(part))
+    def prices(self, b: dict[str, np.ndarray], counts: ContextCounts) -> np.ndarray:
+        """log10 of the probability of each pair's word after the word before it."""
+        out = np.zeros(len(b["pair_words"]))
+        for at in range(0, len(out), SLICE_WORDS):
+            pairs = np.arange(at, min(at + SLICE_WORDS, len(out)))
+            word, text, keys = _keys(b, pairs)
+            price = np.zeros(len(text))
+            for bit, inputs, gate in _bits(text, [counts.along(k) for k in keys], own=0):
+                p, _, _ = self.chance(inputs, gate)
+                price += np.log10(np.where(bit, p, 1 - p))
+            out[pairs] = np.bincount(word, price, minlength=len(pairs))
         return out
 
+    def learn(self, b: dict[str, np.ndarray], pairs: np.ndarray, counts: ContextCounts) -> tuple[np.ndarray, np.ndarray]:
+        """Learn online from training words whose own counts are taken off; returns the bits seen by each weight set and cell."""
+        squares = np.full_like(self.weights, 1e-3)
+        by_gate, by_cell = np.zeros(GATES, np.int64), np.zeros((GATES, REFINED_STEPS), np.int64)
+        for at in range(0, len(pairs), SLICE_WORDS):
+            word, text, keys = _keys(b, pairs[at : at + SLICE_WORDS])
+            bits = list(_bits(text, [counts.along(k) for k in keys], own=1))
+            # All bits of a byte stand together, and so do those of a few words.
+            bit, gate = (np.stack([x[i] for x in bits], axis=1).ravel() for i in (0, 2))
+            inputs = np.stack([np.stack(x[1]) for x in bits], axis=2).reshape(CONTEXTS, -1)
+            steps = np.searchsorted(word, np.arange(0, word[-1] + 1 + LESSON_WORDS, LESSON_WORDS)) * 8
+            for start, stop in zip(steps[:-1], steps[1:]):
+                self._step(bit[start:stop], inputs[:, start:stop], gate[start:stop], squares, by_gate, by_cell)
+        return by_gate, by_cell
+
+    def _step(self, bit: np.ndarray, inputs: np.ndarray, gate: np.ndarray, squares: np.ndarray, by_gate: np.ndarray, by_cell: np.ndarray) -> None:
+        _, odds, cell = self.chance(inputs, gate)
+        error = bit - _sigmoid(odds)
+        # Each weight's step shrinks with the errors it has already answered for.
+        slope = np.stack([np.bincount(gate, error * x, minlength=GATES) for x in inputs], axis=1)
+        squares += slope**2
+        self.weights += (LEARNING_RATE * slope / np.sqrt(squares)).astype(np.float32)
+        np.add.at(self.refined, (gate, cell), (0.02 * (bit - self.refined[gate, cell])).astype(np.float32))
+        by_gate += np.bincount(gate, minlength=GATES)
+        np.add.at(by_cell, (gate, cell), 1)
+
+
+def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's training counts of every context and the byte after it."""
+    for batch in batches:
+        for row in _rows(batch):
+            b = _unpack(row)
+            learned = np.flatnonzero(b["pair_seen"])
+            parts = [_keys(b, learned[at : at + SLICE_WORDS]) for at in range(0, len(learned), SLICE_WORDS)]
+            times = [b["pair_seen"][learned[i * SLICE_WORDS + word]] for i, (word, _, _) in enumerate(parts)]
+            for context in range(CONTEXTS if parts else 0):
+                keys = np.concatenate([k[context] for _, _, k in parts])
+                order = np.argsort(keys)
+                keys = keys[order]
+                first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+                keys, n = keys[first], np.add.reduceat(np.concatenate(times)[order], first)
+                for at in range(0, len(keys), SENT_ROWS):
+                    yield pa.record_batch([pa.array(keys[at : at + SENT_ROWS]), pa.array(n[at : at + SENT_ROWS])], names=["key", "n"])
+
+
+def _with_counts(blocks: DataFrame, rows: DataFrame, counts: DataFrame, pairs_of: Callable, use: Callable, schema: str) -> DataFrame:
+    """Apply ``use`` to every block's row in ``rows`` and the counts of the contexts that ``pairs_of`` the block have."""
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in _rows(batch):
+                b = _unpack(row)
+                pairs = np.unique(pairs_of(b))
+                parts = [np.unique(np.concatenate(_keys(b, pairs[at : at + SLICE_WORDS])[2]) >> 8) for at in range(0, len(pairs), SLICE_WORDS)]
+                contexts = np.unique(np.concatenate([np.zeros(0, np.int64), *parts]))
+                for at in range(0, len(contexts), SENT_ROWS):
+                    part = contexts[at : at + SENT_ROWS]
+                    yield pa.record_batch([pa.array(np.full(len(part), row["block"])), pa.array(part)], names=["block", "context"])
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
-
-def _steps() -> np.ndarray:
-    return (np.arange(REFINED_STEPS) + 0.5) * (24 / REFINED_STEPS) - 12
-
-
-def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((ones + 0.05) / (zeros + 0.05)).astype(np.float32)
-
-
-def _gates(total: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(total + 1), GATES - 1).astype(np.int8)
-
+    def both(block: pa.Table, found: pa.Table) -> pa.Table:
+        own = ContextCounts(found["key"].to_numpy(), found["n"].to_numpy())
+        return pa.Table.from_batches([use(row, own) for batch in block.to_batches() for row in _rows(batch)])
 
-def _learn(counts: np.ndarray, spelled: np.ndarray, ends: np.ndarray, kinds: np.ndarray) -> BitMixer:
-    """Learn weights and refinement online from words whose own counts are taken off."""
-    mixer = BitMixer(np.stack([_odds(*c) for c in counts]), _gates(counts[0].sum(axis=0)))
-    squares = np.full_like(mixer.weights, 1e-3)
-    for at in range(0, len(ends), 32):
-        part, begin = ends[at : at + 32], ends[at - 1] if at else 0
-        for _, slots, bit in _slots(spelled[begin : part[-1]], part - begin, kinds[at : at + 32]):
-            own = np.stack([1 - bit, bit]).astype(float)
-            left = [np.maximum(c[:, s] - own, 0) for c, s in zip(counts, slots)]
-            inputs, gate = [_odds(*x) for x in left], _gates(left[0].sum(axis=0))
-            _, odds, cell = mixer.chance(inputs, gate)
-            error = bit - _sigmoid(odds)
-            # Each weight's step shrinks with the errors it has already answered for.
-            slope = np.stack([np.bincount(gate, error * x, minlength=GATES) for x in inputs], axis=1)
-            squares += slope**2
-            mixer.weights += (LEARNING_RATE * slope / np.sqrt(squares)).astype(np.float32)
-            np.add.at(mixer.refined, (gate, cell), (0.02 * (bit - mixer.refined[gate, cell])).astype(np.float32))
-    return mixer
+    asked = blocks.select("block", "places", "ends", "trained", "spelled", "word_ends", "pair_words", "pair_before", "pair_kinds").mapInArrow(wanted, "block long, context long")
+    found = asked.join(counts.withColumn("context", F.shiftright("key", 8)), "context").select("block", "key", "n")
+    return rows.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(both, schema)
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -229,78 +320,53 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
                 yield pa.record_batch([pa.array(np.full(len(b["seen"]), row["block"])), pa.array(np.arange(len(b["seen"]), dtype=np.int32)), pa.array(b["hashes"].view(np.int64)), pa.array(b["seen"])], names=["block", "place", "word", "n"])
 
     words = blocks.select("block", "hashes", "seen").mapInArrow(vocabulary, "block long, place int, word long, n long")
-    counts = stored(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "language_model/counts")
+    counts = stored(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "language_model/words")
     distinct, total = (x or 0 for x in counts.agg(F.count("*"), F.sum("n")).first())
-    every = max(total // MIXER_WORDS, 1)
-
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each task's counts of every context's slots."""
-        tables = np.zeros((CONTEXTS, 2 << SLOT_BITS), np.int64)
-        for batch in batches:
-            for row in _rows(batch):
-                b = _unpack(row)
-                learned = np.flatnonzero(b["seen"])
-                spell = _spelling(b, learned)
-                for at in range(0, len(learned), SLICE_WORDS):
-                    part, begin = spell[1][at : at + SLICE_WORDS], spell[1][at - 1] if at else 0
-                    n = b["seen"][learned[at : at + SLICE_WORDS]]
-                    for word, slots, bit in _slots(spell[0][begin : part[-1]], part - begin, b["word_kinds"][learned[at : at + SLICE_WORDS]]):
-                        for table, slot in zip(tables, slots):
-                            np.add.at(table, slot * 2 + bit, n[word])
-        flat = tables.reshape(-1, 2)
-        for at in range(0, len(flat), SENT_SLOTS):
-            part = flat[at : at + SENT_SLOTS]
-            some = np.flatnonzero(part.any(axis=1))
-            yield pa.record_batch([pa.array((some + at).astype(np.int32)), pa.array(part[some, 0]), pa.array(part[some, 1])], names=["slot", "zeros", "ones"])
-
-    def lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every so many training words, in order, for the mixer."""
-        for batch in batches:
-            for row in _rows(batch):
-                b = _unpack(row)
-                drawn = b["places"][np.repeat(b["trained"], np.diff(b["ends"], prepend=0)) > 0][::every]
-                text, ends = _spelling(b, drawn)
-                yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in (text, ends, b["word_kinds"][drawn])], names=["spelled", "ends", "kinds"])
-
-    # A task sends at most one full table, so it should count many blocks.
-    tasks = blocks.count() // BLOCKS_PER_TABLE + 1
-    counted = blocks.select("word_kinds", "spelled", "word_ends", "seen").coalesce(max(tasks, docs.sparkSession.sparkContext.defaultParallelism))
-    sums = counted.mapInArrow(gathered, "slot int, zeros long, ones long").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow()
-    tables = np.zeros((CONTEXTS << SLOT_BITS, 2), np.float32)
-    tables[sums["slot"].to_numpy()] = np.stack([sums["zeros"].to_numpy(), sums["ones"].to_numpy()], axis=1)
-    drawn = [(r["spelled"], r["ends"], r["kinds"]) for r in blocks.drop("ids", "hashes", "seen", "kinds").mapInArrow(lessons, "spelled binary, ends binary, kinds binary").collect()]
-    drawn.sort()
-    texts, stops, kinds = [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)]
-    at = 0
-    for text, ends, kind in drawn:
-        texts.append(np.frombuffer(text, np.uint8))
-        stops.append(np.frombuffer(ends, np.int64) + at)
-        kinds.append(np.frombuffer(kind, np.uint8))
-        at += len(text)
-    model = _learn(tables.reshape(CONTEXTS, -1, 2).transpose(0, 2, 1), *(np.concatenate(x) for x in (texts, stops, kinds)))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in _rows(batch):
-                b = _unpack(row)
-                seen = np.zeros(len(b["word_ends"]), np.int64)
-                if row["known"] is not None:
-                    seen[row["known"]] = row["n"]
-                price = model.prices(b["spelled"], b["word_ends"], b["word_kinds"])
-                base = np.log10((seen + 1) / (total + distinct + 1))
-                size = np.diff(b["word_ends"], prepend=0) + 1
-                begin = np.concatenate([[0], b["ends"][:-1]])
-                tokens = b["places"]
-                add = lambda x: np.add.reduceat(x[tokens], begin)
-                score = add(price) - math.log10(KINDS)
-                yield pa.record_batch(
-                    [pa.array(row["ids"], pa.int64()), pa.array(b["trained"] == 0), pa.array(b["ends"] - begin), pa.array(add((seen > 0).astype(np.int64))), pa.array(add(base)), pa.array(score), pa.array(-score / math.log10(2) / add(size))],
-                    names=["id", "held_out", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"],
-                )
+    every = max(total // LEAST_LESSONS, 1)
+    contexts = stored(blocks.select("spelled", "word_ends", "pair_words", "pair_before", "pair_kinds", "pair_seen").mapInArrow(_context_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "language_model/contexts")
+
+    def lessons(b: dict[str, np.ndarray]) -> np.ndarray:
+        """Every so many training words, in order."""
+        return b["places"][np.repeat(b["trained"], np.diff(b["ends"], prepend=0)) > 0][::every]
+
+    def learned(row: dict, counts: ContextCounts) -> pa.RecordBatch:
+        mixer, b = BitMixer(), _unpack(row)
+        by_gate, by_cell = mixer.learn(b, lessons(b), counts)
+        n = np.concatenate([np.repeat(by_gate, CONTEXTS), by_cell.ravel()])
+        # Whole numbers add up to the same sum in any order.
+        value = np.rint(np.concatenate([mixer.weights.ravel(), mixer.refined.ravel()]).astype(float) * n * 2**16).astype(np.int64)
+        return pa.record_batch([pa.array(np.arange(len(n))), pa.array(value), pa.array(n)], names=["cell", "value", "n"])
+
+    model = BitMixer()
+    cells = np.concatenate([model.weights.ravel(), model.refined.ravel()])
+    averages = _with_counts(blocks, blocks.drop("ids", "hashes", "seen", "pair_seen"), contexts, lessons, learned, "cell long, value long, n long").groupBy("cell").agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
+    for r in averages.where("n > 0").collect():
+        cells[r["cell"]] = r["value"] / r["n"] / 2**16
+    model = BitMixer(cells[: GATES * CONTEXTS].reshape(GATES, CONTEXTS), cells[GATES * CONTEXTS :].reshape(GATES, REFINED_STEPS))
+
+    def scored(row: dict, counts: ContextCounts) -> pa.RecordBatch:
+        b = _unpack(row)
+        seen = np.zeros(len(b["word_ends"]), np.int64)
+        if row["known"] is not None:
+            seen[row["known"]] = row["n"]
+        price = model.prices(b, counts)
+        base = np.log10((seen + 1) / (total + distinct + 1))
+        size = np.diff(b["word_ends"], prepend=0) + 1
+        begin = np.concatenate([[0], b["ends"][:-1]])
+        words = b["pair_words"][b["places"]]
+        add = lambda x: np.add.reduceat(x, begin)
+        score = add(price[b["places"]]) - math.log10(KINDS)
+        return pa.record_batch(
+            [pa.array(row["ids"], pa.int64()), pa.array(b["trained"] == 0), pa.array(b["ends"] - begin), pa.array(add((seen > 0).astype(np.int64)[words])), pa.array(add(base[words])), pa.array(score), pa.array(-score / math.log10(2) / add(size[words]))],
+            names=["id", "held_out", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"],
+        )
 
     known = words.drop("n").join(counts, "word").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("w"))
     known = known.select("block", F.col("w.place").alias("known"), "w.n")
-    result = blocks.drop("kinds", "hashes", "seen").join(known, "block", "left").mapInArrow(scored, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
+    result = _with_counts(
+        blocks, blocks.drop("hashes", "seen", "pair_seen").join(known, "block", "left"), contexts, lambda b: np.arange(len(b["pair_words"])), scored,
+        "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double",
+    )
     return result.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")
 
 

@@ -81,6 +81,24 @@ def test_language_model_base_is_exact_and_learning_helps(docs, texts):
     assert rows[64]["bits_per_byte"] < 3.46 and all(r["score"] < 0 for r in rows.values())
 
 
+def test_language_model_knows_word_order(spark):
+    rng = random.Random(8)
+    vocabulary = prose(rng, 40)
+    follows = {w: rng.sample(vocabulary, 2) for w in vocabulary}
+
+    def chain(n):
+        out = [rng.choice(vocabulary)]
+        while len(out) < n:
+            out.append(rng.choice(follows[out[-1]]))
+        return out
+
+    rows = [(i, " ".join(chain(60))) for i in range(80)]
+    held = chain(60)
+    rows += [(100, " ".join(held)), (101, " ".join(rng.sample(held, 60)))]
+    scores = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert scores[100] > scores[101] + 10
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     v = [[float(x) for x in row] for row in rng.normal(0, 0.3, (300, 8))]
