@@ -46,7 +46,8 @@ SENT_ROWS = 1 << 18
 PAIR_GATES, WORD_GATES = 6, 12
 GATES = PAIR_GATES * WORD_GATES
 REFINED_STEPS = 96
-# Words that teach the mixer.
+# The mixer learns from one in so many training words, and from more of a small corpus.
+LESSON_STEP = 16
 LEAST_LESSONS = 20_000
 # Words between two updates of the mixer.
 LESSON_WORDS = 8
@@ -322,7 +323,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     words = blocks.select("block", "hashes", "seen").mapInArrow(vocabulary, "block long, place int, word long, n long")
     counts = stored(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "language_model/words")
     distinct, total = (x or 0 for x in counts.agg(F.count("*"), F.sum("n")).first())
-    every = max(total // LEAST_LESSONS, 1)
+    every = min(max(total // LEAST_LESSONS, 1), LESSON_STEP)
     contexts = stored(blocks.select("spelled", "word_ends", "pair_words", "pair_before", "pair_kinds", "pair_seen").mapInArrow(_context_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "language_model/contexts")
 
     def lessons(b: dict[str, np.ndarray]) -> np.ndarray:

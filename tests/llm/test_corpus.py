@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargoline.llm import chat_format, decontamination, language_id, quality, source_mix, stages
-from cargoline.llm.language_model import score_texts
+from cargoline.llm.language_model import ContextCounts, score_texts
 from cargoline.llm.near_duplicates import near_duplicates
 from cargoline.llm.repeated_passages import repeated_passages
 from cargoline.llm.secrets import encoding_of, redact_secrets, secret_spans
@@ -99,6 +99,16 @@ def test_language_model_knows_word_order(spark):
     assert scores[100] > scores[101] + 10
 
 
+def test_context_counts_are_exact():
+    rng = np.random.default_rng(9)
+    keys = np.unique(rng.integers(-40, 40, 300) * 256 + rng.integers(0, 256, 300))
+    n = rng.integers(1, 9, len(keys))
+    asked = rng.integers(-45, 45, 500) * 256 + rng.integers(0, 256, 500)
+    found = ContextCounts(keys, n).along(asked)
+    for bits, counts in zip(range(8, -1, -1), found):
+        assert counts.tolist() == [n[keys >> bits == q >> bits].sum() for q in asked]
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     v = [[float(x) for x in row] for row in rng.normal(0, 0.3, (300, 8))]
