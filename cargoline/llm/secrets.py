@@ -4,9 +4,9 @@ Known forms are assignments to a secret's name, cloud access keys and long
 hexadecimal runs. Other long tokens that mix letters and digits go through a
 battery of tests. Their characters tell the encoding (hexadecimal, base 32 or
 base 64). A token counts as random if its symbols pass chi-squared uniformity,
-a runs test and a serial-correlation test, and if prose could hardly have made
-it: the odds that text with skewed symbols looks that even fall with length, and
-the false-discovery rate over all tokens of a document is held down.
+a runs test and a serial-correlation test, and if text could hardly have made it:
+pairs of letters and changes of case are compared with those of real names, paths
+and addresses, and the false-discovery rate over all tokens of a document is held down.
 """
 
 from __future__ import annotations
@@ -37,8 +37,23 @@ ENCODINGS = {
 # Chance below which a test says "not random", and the accepted share of false discoveries.
 NOT_RANDOM = 0.001
 FALSE_DISCOVERIES = 0.01
-# Sum of (q - 1/k)^2 / (1/k) over the symbols of identifier-like text, as seen per symbol.
-TEXT_SKEW = 1.0
+# Quarter bits, as characters from "0" on, that text-like tokens take for each letter a-z after each letter and, last, after
+# another symbol; and for a lower-case letter, capital, digit or mark after each two of these. Measured on the 27722
+# different names, paths and addresses of 8 or more characters in Python's standard library.
+LETTER_BITS = (
+    b"[C?@XNCZE[I<@>aCa<?:GDMJJ[;LEN>RTT>CY:JP@D^ABK<[R^AQ=VIN=LR>DX>@NT8LUBG<CSZ^Nk"
+    b"?LKB6HNR;SYANN>MZECG>PPUKiAM??HEISMZSBD<MEK:<>OGJBJV?YII??KY7`f@PS:Tf>FC@YTfJf"
+    b"ENOM5QE@>e[BIAGLe?=GCQV[TS7SRN8RYS=eRJIN;R_BK@GYW[O[EF@CEFCbRXP@B8=EZF>>_G`IdF"
+    b"?WJQ7QWW?Q?QQW=?WW?N:WWWNWBKGH5LEL<`RBQDIGMG=IKPB`WZ=KLC7LTS:eU?QP<IbTEADOTkCX"
+    b"9ENM7VZU?hUHDM<=hREJEYWbNh>S?<=D<QB[JIOG@KVO?:EIU`RaGG@>UHH[L]HB@9EAg:CCAIDLZS"
+    b":RKK:NTJAiV>VQ=AS;F?FOPcCiYSPYPSYPYYYDSFYNPCJP1SPYYY=RFF8LEW=aJKDG<LcB?@GJP]Ea"
+    b"DUCR9LOB=^IGNQAAQO>8AROTEe>PFI8JU?:_PHKN?HY>CCDRN[CVFBFI?GIiCb[;A:I@i=?<QTiPi]"
+    b"9QQX3NOV=c]XNSKQcQTUZ]NcVZ:SJI?OTC8[XFG?>Ma<?LSSHLaaFM<L>J`K>`VFCNL<YNG6OQQE@V"
+    b"KFFICGRMDaUCD>I8UD;;WKFWIK?ZNT2TZZ>ZZGGOATZMTZQZZZKMAC>AAADCAPKBACD@OA=AEHFNUS"
+)
+KIND_BITS = (
+    b"1GR>0BZV:G2:0FDE0GOPL1L<G?38G0GD4G6:57=:CJ1<7;3U0XRM62QM?O1?39J8"
+)
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -47,6 +62,8 @@ _HEX = np.zeros(256, bool)
 _HEX[list(b"0123456789abcdef")] = True
 _TOKEN = np.zeros(256, bool)
 _TOKEN[list(ENCODINGS["base64"] + b"-_")] = True
+_LETTER = (np.frombuffer(LETTER_BITS, np.uint8).reshape(27, 26) - 48) / 4
+_KIND = (np.frombuffer(KIND_BITS, np.uint8).reshape(4, 4, 4) - 48) / 4
 
 
 def _runs(mask: np.ndarray, edges: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,13 +90,30 @@ def encoding_of(token: bytes) -> bytes | None:
     return next((a for a in ENCODINGS.values() if symbols <= set(a)), None)
 
 
+def text_bits(token: bytes) -> float:
+    """Bits that a token takes when its letters and kinds of symbols follow each other as in names, paths and addresses."""
+    codes = np.frombuffer(token, np.uint8)
+    letter = ((codes | 32) - 97).astype(np.int64)
+    is_letter = _TOKEN[codes] & (letter < 26) & (codes >= 65)
+    digit = (codes >= 48) & (codes <= 57)
+    kind = np.where(is_letter, np.where(codes >= 97, 0, 1), np.where(digit, 2, 3))
+    after = np.concatenate([[3, 3], kind])
+    last = np.concatenate([[26], np.where(is_letter, letter, 26)[:-1]])
+    symbols = np.where(is_letter, _LETTER[last, np.minimum(letter, 25)], np.where(digit, math.log2(10), 2.0))
+    return float((symbols + _KIND[after[:-2], after[1:-1], kind]).sum())
+
+
 def randomness(token: bytes) -> tuple[float, float]:
-    """(lowest chance of the battery if the token is random, chance of such evenness if it is text)."""
+    """(lowest chance of the battery if the token is random, chance that text looks so much more like a random token)."""
     token = token.rstrip(b"=")
     alphabet = encoding_of(token)
     if alphabet is None or len(token) < MIN_RANDOM:
         return 0.0, 1.0
     n, k = len(token), len(alphabet)
+    # Text takes x bits more than a random token would with a chance of at most 2^-x.
+    as_text = 2.0 ** min(0.0, n * math.log2(k) - text_bits(token))
+    if as_text > FALSE_DISCOVERIES:
+        return 0.0, as_text
     values = np.array([alphabet.index(c) for c in token], float)
     chi = float(((np.bincount(values.astype(int), minlength=k) - n / k) ** 2).sum() * k / n)
     # The chi-squared distribution's cube root is nearly normal.
@@ -92,8 +126,6 @@ def randomness(token: bytes) -> tuple[float, float]:
     centred = values - values.mean()
     correlation = float((centred[1:] * centred[:-1]).sum() / max((centred**2).sum(), 1e-9))
     serial = 2 * _normal_tail(abs(correlation + 1 / n) * math.sqrt(n))
-    shift = n * TEXT_SKEW
-    as_text = _normal_tail((k - 1 + shift - chi) / math.sqrt(2 * (k - 1 + 2 * shift)))
     return min(even, runs, serial), as_text
 
 

@@ -10,14 +10,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cargoline.llm import chat_format, decontamination, language_id, quality, source_mix, stages
+from cargoline.llm import chat_format, decontamination, language_id, quality, secrets, source_mix, stages
 from cargoline.llm.language_model import ContextCounts, score_texts
 from cargoline.llm.near_duplicates import near_duplicates
 from cargoline.llm.repeated_passages import repeated_passages
-from cargoline.llm.secrets import encoding_of, redact_secrets, secret_spans
+from cargoline.llm.secrets import ENCODINGS, encoding_of, redact_secrets, secret_spans
 from cargoline.llm.vector_search import top_matches
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, text_size int"
@@ -142,6 +143,21 @@ def test_secrets_are_found_and_masked(spark):
     assert encoding_of(b"onlyletters") is None and encoding_of(b"12345678") is None
 
 
+def test_random_keys_of_all_lengths_are_found_among_names():
+    # Names and keys are made up for this test.
+    parts = "get user order shipping address customer update status report index page module default value error message".split()
+    rng = random.Random(11)
+    names = lambda n: [rng.choice("_-/").join(rng.choices(parts, k=5)) + str(rng.randint(1, 2030)) for _ in range(n)]
+    symbols = ENCODINGS["base64url"].decode()
+    for others in (0, 9, 99):
+        for length in (20, 24, 32, 40):
+            keys = ["".join(rng.choices(symbols, k=length)) for _ in range(60)]
+            texts = [" ".join([*names(others), key]) for key in keys]
+            found = [[text[s["start"] : s["end"]] for s in spans if s["kind"] == "random"] for text, spans in zip(texts, secrets._spans(pa.array(texts)).to_pylist())]
+            assert sum(key in f for key, f in zip(keys, found)) >= 54
+            assert sum(len(set(f) - {key}) for key, f in zip(keys, found)) <= 1
+
+
 def test_mix_meets_targets_and_never_exceeds_three_copies(docs):
     rows = source_mix.mix_sources(docs).collect()
     assert sorted(rows) == sorted(source_mix.mix_sources(docs).collect())
