@@ -26,10 +26,9 @@ from cargoline.llm.storage import only_near, stored
 from cargoline.llm.tokens import mix, salts, shingles, words_of
 
 SHINGLE_WORDS = 5
-# Two sets with a Jaccard similarity of 0.85 share a band of 12 registers with a
-# probability of 0.14, and none of 64 bands with one of 0.00006.
-BAND_REGISTERS = 12
 BANDS = 64
+# Two sets that are just similar enough share no band with at most this probability.
+MISSED = 0.0001
 MANTISSA_BITS = 10
 # Registers kept for the estimate, whose standard error is then at most 0.045.
 ESTIMATE_REGISTERS = 128
@@ -40,9 +39,13 @@ CHANCE_AGREEMENT = 0.25 * np.log(2) / 2**MANTISSA_BITS
 _SKETCH = "row_id long, n_shingles long, set_low long, set_high long, registers binary, bands array<long>"
 
 
-def _registers(doc: np.ndarray, hashed: np.ndarray, n_docs: int, copies: int) -> np.ndarray:
-    """HyperMinHash registers of each document, every shingle hashed under ``copies`` salts."""
-    n = BANDS * BAND_REGISTERS
+def band_registers(min_similarity: float) -> int:
+    """The most registers that a band may have: 12 for a similarity of 0.85, 9 for 0.8."""
+    return max(1, int(np.log(1 - MISSED ** (1 / BANDS)) / np.log(min_similarity))) if min_similarity < 1 else 12
+
+
+def _registers(doc: np.ndarray, hashed: np.ndarray, n_docs: int, copies: int, n: int) -> np.ndarray:
+    """``n`` HyperMinHash registers of each document, every shingle hashed under ``copies`` salts."""
     lowest = np.full(n_docs * n, 0xFFFFFFFF, np.uint32)
     for salt in salts(copies, seed=3):
         h = mix(hashed ^ salt)
@@ -53,19 +56,22 @@ def _registers(doc: np.ndarray, hashed: np.ndarray, n_docs: int, copies: int) ->
     return ((floats >> np.uint32(23 - MANTISSA_BITS)) - np.uint32(127 << MANTISSA_BITS)).astype(np.uint16).reshape(n_docs, n)
 
 
-def _salt_copies(n: np.ndarray) -> np.ndarray:
+def _salt_copies(n: np.ndarray, registers: int) -> np.ndarray:
     """Salts that a set of ``n`` shingles needs to fill its registers about twice, as a power of two."""
-    need = np.maximum(2 * BANDS * BAND_REGISTERS / np.maximum(n, 1), 1)
+    need = np.maximum(2 * registers / np.maximum(n, 1), 1)
     return 2 ** np.ceil(np.log2(need)).astype(np.int64)
 
 
 def _band_keys(registers: np.ndarray, copies: int) -> np.ndarray:
-    parts = registers.reshape(len(registers), BANDS, BAND_REGISTERS).astype(np.uint64)
-    keys = (parts * salts(BAND_REGISTERS, seed=4)).sum(axis=2, dtype=np.uint64)
+    parts = registers.reshape(len(registers), BANDS, registers.shape[1] // BANDS).astype(np.uint64)
+    keys = (parts * salts(parts.shape[2], seed=4)).sum(axis=2, dtype=np.uint64)
     return mix(keys ^ salts(BANDS, seed=5 + copies)).view(np.int64)
 
 
-def _sketches(min_similarity: float):
+def _sketches(min_percent: int):
+    min_similarity = min_percent / 100
+    n_registers = BANDS * band_registers(min_similarity)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, at = batch.column(0), 0
@@ -75,22 +81,22 @@ def _sketches(min_similarity: float):
                 sums = [np.zeros(words.n_docs, np.uint64) for _ in range(2)]
                 for total, salt in zip(sums, salts(2, seed=6)):
                     np.add.at(total, doc, mix(hashed ^ salt))
-                own = _salt_copies(n)
+                own = _salt_copies(n, n_registers)
                 # A slightly larger partner may use fewer salts: index this set under both.
-                other = _salt_copies(np.ceil(n / min_similarity))
+                other = _salt_copies(np.ceil(n / min_similarity), n_registers)
                 kept = np.zeros((words.n_docs, 2 * ESTIMATE_REGISTERS), np.uint16)
                 bands = [[] for _ in range(words.n_docs)]
-                # No two different sets this small are similar enough to link.
-                linkable = n > min_similarity / (1 - min_similarity)
+                # Smaller sets are too far even from one with a single shingle more.
+                linkable = n * (100 - min_percent) >= min_percent
                 for copies in np.unique(np.concatenate([own[linkable], other[linkable]])):
                     rows = np.flatnonzero(linkable & ((own == copies) | (other == copies)))
                     place = np.full(words.n_docs, -1)
                     place[rows] = np.arange(len(rows))
                     mine = place[doc] >= 0
-                    registers = _registers(place[doc[mine]], hashed[mine], len(rows), int(copies))
+                    registers = _registers(place[doc[mine]], hashed[mine], len(rows), int(copies), n_registers)
                     for half, who in enumerate((own, other)):
                         here = who[rows] == copies
-                        kept[rows[here], half * ESTIMATE_REGISTERS : (half + 1) * ESTIMATE_REGISTERS] = registers[here, :: BANDS * BAND_REGISTERS // ESTIMATE_REGISTERS]
+                        kept[rows[here], half * ESTIMATE_REGISTERS : (half + 1) * ESTIMATE_REGISTERS] = registers[here, :: n_registers // ESTIMATE_REGISTERS][:, :ESTIMATE_REGISTERS]
                     for row, keys in zip(rows, _band_keys(registers, int(copies))):
                         bands[row].append(keys)
                 sizes = np.array([sum(map(len, x)) for x in bands])
@@ -179,7 +185,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A null id is kept apart: its row gets a null component and is kept.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("row_id"), F.col(text_col).alias("text"))
-    sketches = stored(texts.mapInArrow(_sketches(min_percent / 100), _SKETCH), "near_duplicates/sketches")
+    sketches = stored(texts.mapInArrow(_sketches(min_percent), _SKETCH), "near_duplicates/sketches")
     same = ["n_shingles", "set_low", "set_high"]
     known = sketches.where("n_shingles > 0 and row_id is not null")
     groups = known.groupBy(*same).agg(F.min("row_id").alias("set_id"))

@@ -11,6 +11,9 @@ from cargoline.llm.near_duplicates import near_duplicates
 from cargoline.llm.secrets import redact_secrets
 from cargoline.llm.source_mix import mix_sources
 
+# Documents with this share of common shingles, in percent, count as copies.
+SAME_PERCENT = 80
+
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """Drop documents whose language the model rejects: null, without letters, or too uncertain."""
@@ -20,7 +23,7 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """Keep one document of every group of near duplicates, and one row of every repeated id."""
-    groups = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("kept").alias("__kept"))
+    groups = near_duplicates(docs, min_percent=SAME_PERCENT).where("doc_id is not null").groupBy("doc_id").agg(F.min("kept").alias("__kept"))
     first = Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))
     kept = docs.join(groups, "doc_id").where("__kept").withColumn("__row", F.row_number().over(first)).where("__row = 1")
     return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))

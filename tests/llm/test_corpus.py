@@ -213,4 +213,13 @@ def test_empty_tables_give_empty_results(spark, docs):
 def test_stages_keep_the_columns_of_documents(docs):
     repeated = docs.unionByName(docs.where("doc_id < 3"))
     kept = stages.keep_one_of_each_group(repeated)
-    assert kept.columns == docs.columns and kept.count() == near_duplicates(docs).where("kept").count()
+    assert kept.columns == docs.columns and kept.count() == near_duplicates(docs, min_percent=80).where("kept").count()
+
+
+def test_copies_from_80_percent_on_leave_the_corpus(spark):
+    rng = random.Random(12)
+    pairs = [prose(rng, n) for n in [8] * 20 + [104] * 100]
+    # One word more leaves 4 of 5 shingles; 22 more leave 100 of 122.
+    rows = [(2 * i + k, " ".join(w + prose(rng, k * (1 if len(w) == 8 else 22)))) for i, w in enumerate(pairs) for k in (0, 1)]
+    kept = stages.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [2 * i for i in range(120)]
