@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargoline.llm.centroid_clusters import cluster_vectors
 from cargoline.llm.chat_format import format_chats, parsed_turns, trained_text
 from cargoline.llm.decontamination import build_index, leaked_passages
 from cargoline.llm.language_id import predict_language, train_language_model
@@ -19,6 +20,7 @@ from cargoline.llm.quality import quality_score, train_quality_model
 from cargoline.llm.repeated_passages import repeated_passages
 from cargoline.llm.secrets import secret_spans
 from cargoline.llm.source_mix import mix_sources
+from cargoline.llm.vector_codes import encode_vectors
 from cargoline.llm.vector_search import top_matches
 from cargoline.sources.tables import table_path
 
@@ -119,3 +121,13 @@ def passages_in_several_documents(spark: SparkSession, data_dir: str) -> DataFra
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable a language model learned from six sevenths of the documents finds each of them."""
     return score_texts(_read(spark, data_dir, "documents"), ~_held_out(7, 2))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as 16 numbers of codebook entries, with the error that this makes."""
+    return encode_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster out of eight, and how tight the clusters are."""
+    return cluster_vectors(_read(spark, data_dir, "embeddings"))
