@@ -13,7 +13,7 @@ def join_facts(rows: DataFrame, facts: DataFrame, key: str, n_rows: str) -> Data
     """Give every row the facts about its key; null equals null, rows without facts get nulls.
 
     ``facts`` is a written table with one row per key, and its column ``n_rows`` says how
-    many rows have the key. Hot keys are broadcast, so their rows stay where they
+    many rows have the key; it is part of the result. Hot keys are broadcast, so their rows stay where they
     are. Only rows with other keys move, and none of these keys fills a task.
     """
     total = facts.agg(F.sum(n_rows)).first()[0] or 0
@@ -23,4 +23,4 @@ def join_facts(rows: DataFrame, facts: DataFrame, key: str, n_rows: str) -> Data
     marked = other.where(F.col(n_rows) * HOT_KEYS <= total)
     stay = rows.join(hot, same)
     move = rows.join(hot, same, "left_anti").join(marked, same, "left")
-    return stay.unionByName(move).drop("__key", n_rows)
+    return stay.unionByName(move).drop("__key")

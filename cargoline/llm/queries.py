@@ -15,6 +15,7 @@ from cargoline.llm.chat_format import format_chats, parsed_turns, trained_text
 from cargoline.llm.decontamination import build_index, leaked_passages
 from cargoline.llm.language_id import predict_language, train_language_model
 from cargoline.llm.language_model import score_texts
+from cargoline.llm.main_text import main_text
 from cargoline.llm.near_duplicates import near_duplicates
 from cargoline.llm.quality import quality_score, train_quality_model
 from cargoline.llm.repeated_passages import repeated_passages
@@ -131,3 +132,8 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's cluster out of eight, and how tight the clusters are."""
     return cluster_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return main_text(_read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
