@@ -14,6 +14,7 @@ from cargoline.functions.frames import (
     cumulative_counts,
     dense_sorted_ids,
     join_null_safe,
+    number_runs,
 )
 
 __all__ = [
@@ -22,6 +23,7 @@ __all__ = [
     "flag",
     "join_null_safe",
     "normalize_space",
+    "number_runs",
     "parse_minute_timestamp",
     "pct",
     "round_half_even",

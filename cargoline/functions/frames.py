@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null equals null; the right copies of the keys are dropped."""
     keys = list(keys)
@@ -100,3 +101,34 @@ def cumulative_counts(
         (F.col("__offset") + F.col("__cum_in_bucket")).cast("bigint").alias("cum_n"),
         F.col("total_n").cast("bigint").alias("total_n"),
     )
+
+
+def number_runs(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], values: Sequence[str], chunk: Column, name: str
+) -> DataFrame:
+    """Number the runs of unchanged ``values`` in each group from 1, in the order of ``order``.
+
+    A run starts wherever a value differs from the row before (null equals null),
+    so a return to earlier values is a new run. ``order`` must tell all rows of a
+    group apart. ``chunk`` must never fall along it, such as its day: runs are found
+    within (group, chunk) first, so a group with a huge share of all rows spreads
+    over many tasks. A small table with each chunk's first and last values then tells
+    how many runs came before it and whether it continues the last of them.
+    """
+    by, values = list(by), list(values)
+    rows = rows.withColumn("__chunk", chunk)
+    in_chunk = Window.partitionBy(*by, "__chunk").orderBy(*order)
+    state = F.struct(*values)
+    started = F.when(F.row_number().over(in_chunk) == 1, F.lit(0)).when(state.eqNullSafe(F.lag(state).over(in_chunk)), F.lit(0)).otherwise(F.lit(1))
+    marked = rows.withColumn("__start", started)
+    place = F.struct(*order)
+    chunks = marked.groupBy(*by, "__chunk").agg(
+        F.min_by(state, place).alias("__first"), F.max_by(state, place).alias("__last"), F.sum("__start").alias("__inner")
+    )
+    by_chunk = Window.partitionBy(*by).orderBy("__chunk")
+    opens = F.when(F.col("__first").eqNullSafe(F.lag("__last").over(by_chunk)), F.lit(0)).otherwise(F.lit(1))
+    earlier = F.sum(F.col("__opens") + F.col("__inner")).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
+    offsets = chunks.withColumn("__opens", opens).select(*by, "__chunk", (F.col("__opens") + F.coalesce(earlier, F.lit(0))).alias("__offset"))
+    so_far = F.sum("__start").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = join_null_safe(marked.withColumn("__so_far", so_far), offsets, [*by, "__chunk"])
+    return numbered.withColumn(name, F.col("__offset") + F.col("__so_far")).drop("__chunk", "__start", "__so_far", "__offset")

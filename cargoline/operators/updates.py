@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargoline.functions import flag, parse_minute_timestamp, pct, round_half_up, trim_space
+from cargoline.functions import flag, number_runs, parse_minute_timestamp, pct, round_half_up, trim_space
 from cargoline.schema import CANCELLED_STATUSES, EXPORT_STATUSES, FRAUD_STATUS
 
 CURRENT_STATUS_COLUMNS = (
@@ -128,6 +128,25 @@ def stream_status(messages: DataFrame, export: DataFrame) -> DataFrame:
     return current_status(valid_messages(checked))
 
 
+def order_line_lifecycle(valid: DataFrame, clean: DataFrame) -> DataFrame:
+    """Each line's way through its statuses: when it first reached each stage, and how often its status changed.
+
+    ``valid`` holds each valid message once, in any order. Changes are counted between
+    messages in the order of their events. Delivery time runs from the clean line's
+    order time to the first message with actual days that isn't a cancellation.
+    """
+    messages = number_runs(valid, ["order_item_id"], ["event_time", "update_id"], ["order_status"], F.to_date("event_time"), "__run")
+    first = lambda reached: F.min(F.when(reached, F.col("event_time")))
+    status, cancelled = F.col("order_status"), F.col("order_status").isin(*CANCELLED_STATUSES)
+    stages = {f"{s.lower()}_at": first(status == s) for s in ("PENDING_PAYMENT", "PROCESSING", "COMPLETE", "CLOSED")}
+    stages |= {"cancelled_at": first(cancelled), "delivered_at": first(F.col("actual_days").isNotNull() & ~cancelled)}
+    lines = messages.groupBy("order_item_id").agg(*[c.alias(k) for k, c in stages.items()], (F.max("__run") - 1).cast("bigint").alias("status_changes"))
+    hours = F.timestamp_diff("MICROSECOND", F.col("order_ts"), F.col("delivered_at")) / F.lit(3_600_000_000.0)
+    return lines.join(clean.select("order_item_id", "order_ts"), "order_item_id", "left").select(
+        "order_item_id", "order_ts", *stages, "status_changes", hours.alias("hours_to_delivery")
+    )
+
+
 def apply_updates_to_fact(fact: DataFrame, current: DataFrame) -> DataFrame:
     """Fact lines with delivery and status fields taken from each line's current status.
 

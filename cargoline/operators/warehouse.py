@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cargoline.functions import dense_sorted_ids, flag, trim_space
+from cargoline.functions import dense_sorted_ids, number_runs, trim_space
 from cargoline.schema import CALENDAR_END, CALENDAR_START, DESTINATION_COLUMNS, GEOGRAPHY_COLUMNS
 
 # Primary key of each warehouse table.
@@ -69,6 +70,19 @@ def dim_shipping(staging: DataFrame) -> DataFrame:
     return dense_sorted_ids(distinct, ["shipping_mode"], "shipping_id")
 
 
+def with_new_members(dimension: DataFrame, members: DataFrame, id_col: str) -> DataFrame:
+    """A numbered dimension with those of ``members`` that it lacks, under the next numbers in sorted order.
+
+    The numbers of ``members`` themselves don't matter. Null equals null.
+    """
+    columns = [c for c in dimension.columns if c != id_col]
+    known = dimension.select(*[F.col(c).alias(f"__{c}") for c in columns])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in columns])
+    new = dense_sorted_ids(members.select(*columns).join(known, same, "left_anti"), columns, id_col)
+    last = dimension.agg(F.max(id_col)).first()[0] or 0
+    return dimension.unionByName(new.withColumn(id_col, F.col(id_col) + last))
+
+
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive."""
     days = spark.range(1).select(
@@ -154,12 +168,13 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = PR
     )
 
 
-def _differs(cols: list[str], other: str) -> F.Column:
-    """True when any of ``cols`` differs from the same field of struct column ``other`` (null equals null)."""
-    out = F.lit(False)
-    for c in cols:
-        out = out | ~F.col(c).eqNullSafe(F.col(f"{other}.{c}"))
-    return out
+CUSTOMER_ATTRIBUTES = ("customer_segment", "customer_city", "customer_state", "customer_country")
+
+
+def customer_versions(staging: DataFrame) -> DataFrame:
+    """Every line with an order time, its customer's attributes then and the number of their version."""
+    lines = staging.where(F.col("order_ts").isNotNull()).select("customer_id", "order_ts", "order_item_id", *CUSTOMER_ATTRIBUTES)
+    return number_runs(lines, ["customer_id"], ["order_ts", "order_item_id"], CUSTOMER_ATTRIBUTES, F.to_date("order_ts"), "version")
 
 
 def dim_customer_history(staging: DataFrame) -> DataFrame:
@@ -168,48 +183,9 @@ def dim_customer_history(staging: DataFrame) -> DataFrame:
     Lines are ordered by order time then line id within each customer. A new
     version starts wherever the attribute tuple differs from the previous
     line's (null equal to null), including a return to earlier values.
-
-    Runs are first found within (customer, order day) chunks, so a customer
-    with a huge share of all lines is spread over many tasks. A small table
-    with each chunk's first and last tuple then tells whether a chunk's first
-    run continues the previous chunk's last one, and gives each chunk the
-    number of versions before it.
     """
-    attrs = ["customer_segment", "customer_city", "customer_state", "customer_country"]
-    lines = staging.where(F.col("order_ts").isNotNull()).select(
-        "customer_id", "order_ts", "order_item_id", *attrs, F.to_date("order_ts").alias("__chunk")
-    )
-    in_chunk = Window.partitionBy("customer_id", "__chunk").orderBy("order_ts", "order_item_id")
-    prev = F.struct(*[F.lag(a).over(in_chunk).alias(a) for a in attrs])
-    marked = lines.withColumn("__prev", prev).withColumn(
-        "__start",
-        F.when(F.row_number().over(in_chunk) == 1, F.lit(0)).otherwise(flag(_differs(attrs, "__prev"))),
-    )
-    order = F.struct("order_ts", "order_item_id")
-    chunks = marked.groupBy("customer_id", "__chunk").agg(
-        F.min_by(F.struct(*attrs), order).alias("__first"),
-        F.max_by(F.struct(*attrs), order).alias("__last"),
-        F.sum("__start").alias("__inner"),
-    )
-    by_chunk = Window.partitionBy("customer_id").orderBy("__chunk")
-    chunks = chunks.withColumn("__before", F.lag("__last").over(by_chunk))
-    opens = F.when(F.col("__before").isNull(), F.lit(1)).otherwise(flag(_struct_differs(attrs)))
-    chunks = chunks.withColumn("__opens", opens)
-    chunks = chunks.withColumn(
-        "__offset",
-        F.coalesce(
-            F.sum(F.col("__opens") + F.col("__inner")).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("customer_id", "__chunk", "__offset", "__opens")
-    numbered = marked.join(chunks, ["customer_id", "__chunk"]).withColumn(
-        "version",
-        F.col("__offset")
-        + F.col("__opens")
-        + F.sum("__start").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    runs = numbered.groupBy("customer_id", "version").agg(
-        F.min_by(F.struct(*attrs), order).alias("__a"),
+    runs = customer_versions(staging).groupBy("customer_id", "version").agg(
+        F.min_by(F.struct(*CUSTOMER_ATTRIBUTES), F.struct("order_ts", "order_item_id")).alias("__a"),
         F.min("order_ts").alias("valid_from"),
     )
     per_customer = Window.partitionBy("customer_id").orderBy("version")
@@ -226,14 +202,6 @@ def dim_customer_history(staging: DataFrame) -> DataFrame:
     )
 
 
-def _struct_differs(attrs: list[str]) -> F.Column:
-    """True when the chunk's first tuple differs from the previous chunk's last (null equals null)."""
-    out = F.lit(False)
-    for a in attrs:
-        out = out | ~F.col(f"__first.{a}").eqNullSafe(F.col(f"__before.{a}"))
-    return out
-
-
 def dim_product_history(catalog: DataFrame) -> DataFrame:
     """Type 2 product dimension from the catalog with gap-free, non-overlapping ranges.
 
@@ -256,14 +224,42 @@ def dim_product_history(catalog: DataFrame) -> DataFrame:
     )
 
 
+def fact_order_lines_history(fact: DataFrame, staging: DataFrame, product_history: DataFrame) -> DataFrame:
+    """Fact lines with the customer and product versions that were valid when they were ordered.
+
+    A line belongs to the customer version whose run contains it; its order time alone
+    could not tell versions apart that start together. The product version is the
+    latest that started on or before the order date. A line without such a version
+    stays, with nulls. ``staging`` holds the clean lines that the fact table came from.
+    """
+    customer = customer_versions(staging).select(
+        F.col("order_item_id").alias("line_id"),
+        F.col("version").cast("int").alias("customer_version"),
+        *[F.col(c).alias(c.removeprefix("customer_")) for c in CUSTOMER_ATTRIBUTES],
+    )
+    product = product_history.select(
+        F.col("product_id").alias("__product"), F.col("version").alias("product_version"), "valid_from", "valid_to",
+        F.col("category_name").alias("category"), F.col("price").alias("list_price"),
+    )
+    valid = (F.col("valid_from") <= F.col("order_date")) & (F.col("valid_to").isNull() | (F.col("order_date") <= F.col("valid_to")))
+    lines = fact.select("line_id", "order_date", "customer_id", "product_id", "net_sales", "profit")
+    return (
+        lines.join(product, (F.col("product_id") == F.col("__product")) & valid, "left")
+        .join(customer, "line_id", "left")
+        .select(
+            "line_id", "order_date", "customer_id", "customer_version", "segment", "city", "state", "country",
+            "product_id", "product_version", "category", "list_price", "net_sales", "profit",
+        )
+    )
+
+
 def price_drift_check(staging: DataFrame, catalog: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Compare each line's unit price with the catalog price valid on its order date.
 
     A line's version is the catalog row of its product with the latest start
     on or before the order date. The catalog is turned into half-open ranges
     [start, next start), so each line matches at most one range in a join with
-    the (size-checked, broadcast) catalog and the lines are never shuffled for
-    the lookup.
+    the catalog. Spark broadcasts it while it is small, so the lines stay in place.
     """
     by_start = Window.partitionBy("product_card_id").orderBy("valid_from")
     ranges = catalog.select(

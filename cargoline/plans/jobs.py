@@ -8,6 +8,7 @@ never appends to an earlier output.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,17 @@ from pyspark.sql.types import StructType
 
 from cargoline.operators import cleaning, reports, updates, validation, warehouse
 from cargoline.plans.star import STAGING_TABLE, WAREHOUSE_NAMESPACE, WAREHOUSE_TABLES, Star, star_from_catalog
-from cargoline.schema import CLEAN_COLUMNS, ORDER_EXPORT
+from cargoline.schema import CLEAN_COLUMNS, GEOGRAPHY_COLUMNS, ORDER_EXPORT
 from cargoline.sources.catalog import new_locations, point_tables, replace_tables, table_location
+from cargoline.sources.csv import infer_types, read_text_csv
 from cargoline.sources.steps import finished_step, input_fingerprint, record_step
 from cargoline.sources.storage import new_run_id, run_folder, write_parquet_all
 from cargoline.sources.tables import read_export
 
 CHECK_REPORT_TABLE = "audit.star_schema_checks"
 SHIPPING_REPORT_TABLE = "reports.late_rate_by_shipping_mode"
+LINE_FAULTS_TABLE = "audit.export_line_faults"
+RAW_EXPORT_TABLE = "staging.order_export"
 
 
 class KeyViolation(RuntimeError):
@@ -87,25 +91,28 @@ def build_star_schema(
     the previous warehouse stays in place. The fact table is built from the
     staged geography and shipping dimensions, so its keys match them exactly.
     """
-    locations = new_locations(spark, [f"{namespace}.{name}" for name in WAREHOUSE_TABLES])
-    folder = {name: locations[f"{namespace}.{name}"] for name in WAREHOUSE_TABLES}
-    customer = warehouse.dim_customer(staging)
-    product = warehouse.dim_product(staging)
-    geography = warehouse.dim_geography(staging)
-    shipping = warehouse.dim_shipping(staging)
-    calendar = warehouse.dim_date(spark)
-
     dims = {
-        "dim_customer": customer,
-        "dim_product": product,
-        "dim_geography": geography,
-        "dim_shipping": shipping,
-        "dim_date": calendar,
+        "dim_customer": warehouse.dim_customer(staging),
+        "dim_product": warehouse.dim_product(staging),
+        "dim_geography": warehouse.dim_geography(staging),
+        "dim_shipping": warehouse.dim_shipping(staging),
+        "dim_date": warehouse.dim_date(spark),
     }
+    return _replace_star(spark, dims, lambda geography, shipping: warehouse.fact_order_lines(staging, geography, shipping), namespace)
+
+
+def _replace_star(
+    spark: SparkSession, dims: Mapping[str, DataFrame], fact: Callable[[DataFrame, DataFrame], DataFrame], namespace: str
+) -> DataFrame:
+    """Write all six tables, check their keys on the written files, then switch readers to them.
+
+    ``fact`` makes the fact table from the written geography and shipping dimensions.
+    """
+    locations = new_locations(spark, [f"{namespace}.{name}" for name in WAREHOUSE_TABLES])
+    folder = {name: locations[f"{namespace}.{name}"] for name in WAREHOUSE_TABLES}
     write_parquet_all({folder[name]: df for name, df in dims.items()})
     tables = {name: spark.read.parquet(folder[name]) for name in dims}
-    fact = warehouse.fact_order_lines(staging, tables["dim_geography"], tables["dim_shipping"])
-    fact.write.mode("errorifexists").parquet(folder["fact_order_lines"])
+    fact(tables["dim_geography"], tables["dim_shipping"]).write.mode("errorifexists").parquet(folder["fact_order_lines"])
     tables["fact_order_lines"] = spark.read.parquet(folder["fact_order_lines"])
     report = warehouse.key_violations(tables)
     rows = report.collect()
@@ -116,6 +123,54 @@ def build_star_schema(
     return spark.createDataFrame(rows, report.schema)
 
 
+def update_star_schema(
+    spark: SparkSession, increment: DataFrame, staging_table: str = STAGING_TABLE, namespace: str = WAREHOUSE_NAMESPACE
+) -> DataFrame:
+    """Bring the warehouse up to date with the clean lines of a later export.
+
+    ``staging_table`` must hold the increment already (see :func:`merge_into_staging`).
+    Surrogate keys that were given out stay, also those that no line needs any more;
+    new destinations and shipping modes get the next numbers. Fact lines whose id is in
+    the increment are replaced. Customers and products are worked out again only where
+    the increment or a replaced line names them. All six tables change together, or none
+    does. Updating again with the same increment changes nothing.
+
+    Returns the updated destinations, with ``is_new`` and the fact lines of each.
+    """
+    old = {name: spark.read.parquet(table_location(spark, f"{namespace}.{name}")) for name in WAREHOUSE_TABLES}
+    increment = blank_text_to_null(increment)
+    staging = spark.read.parquet(table_location(spark, staging_table))
+    old_fact = old["fact_order_lines"]
+    replaced = old_fact.join(increment.select(F.col("order_item_id").alias("line_id")), "line_id", "left_semi")
+
+    def attributes(name: str, build: Callable[[DataFrame], DataFrame], key: str, staging_key: str) -> DataFrame:
+        touched = increment.select(F.col(staging_key).alias(key)).union(replaced.select(key)).distinct()
+        lines = staging.join(touched.withColumnRenamed(key, staging_key), staging_key, "left_semi")
+        return old[name].join(touched, key, "left_anti").unionByName(build(lines))
+
+    dims = {
+        "dim_customer": attributes("dim_customer", warehouse.dim_customer, "customer_id", "customer_id"),
+        "dim_product": attributes("dim_product", warehouse.dim_product, "product_id", "product_card_id"),
+        "dim_geography": warehouse.with_new_members(old["dim_geography"], warehouse.dim_geography(increment), "geography_id"),
+        "dim_shipping": warehouse.with_new_members(old["dim_shipping"], warehouse.dim_shipping(increment), "shipping_id"),
+        "dim_date": warehouse.dim_date(spark),
+    }
+
+    def fact(geography: DataFrame, shipping: DataFrame) -> DataFrame:
+        kept = old_fact.join(increment.select(F.col("order_item_id").alias("line_id")), "line_id", "left_anti")
+        return kept.unionByName(warehouse.fact_order_lines(increment, geography, shipping))
+
+    _replace_star(spark, dims, fact, namespace)
+    lines = spark.table(f"{namespace}.fact_order_lines").groupBy("geography_id").agg(F.count(F.lit(1)).alias("fact_lines"))
+    known = old["dim_geography"].select("geography_id", F.lit(False).alias("is_new"))
+    return (
+        spark.table(f"{namespace}.dim_geography")
+        .join(known, "geography_id", "left")
+        .join(lines, "geography_id", "left")
+        .select("geography_id", *GEOGRAPHY_COLUMNS, F.coalesce("is_new", F.lit(True)).alias("is_new"), F.coalesce("fact_lines", F.lit(0)).alias("fact_lines"))
+    )
+
+
 def validate_star_schema(spark: SparkSession, star: Star, report_table: str = CHECK_REPORT_TABLE) -> DataFrame:
     """Run every warehouse check, store the report as a table, and return it."""
     report = validation.check_report(star.staging, star.fact, star.dims())
@@ -123,6 +178,23 @@ def validate_star_schema(spark: SparkSession, star: Star, report_table: str = CH
     return spark.table(report_table)
 
 
+def store_line_faults(spark: SparkSession, clean: DataFrame, table: str = LINE_FAULTS_TABLE) -> DataFrame:
+    """List the clean lines' faults in a table of their own and return it; the lines stay as they are."""
+    replace_tables(spark, {table: validation.export_line_faults(clean)})
+    return spark.table(table)
+
+
+def load_raw_export(spark: SparkSession, path: str, table: str = RAW_EXPORT_TABLE) -> DataFrame:
+    """Write a delivered CSV export as a table with the types that its values have; returns these types.
+
+    One row per column: its name, ``data_type`` and ``non_null``, the number of values present.
+    """
+    text = read_text_csv(spark, path)
+    types = infer_types(text)
+    replace_tables(spark, {table: text.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind, _ in types])})
+    return spark.createDataFrame(types, "column_name string, data_type string, non_null bigint")
+
+
 def refresh_warehouse(spark: SparkSession, export_dir: str, resume_key: str | None = None) -> DataFrame:
     """Export to validated warehouse and shipping-mode report, resumable after a stop.
 
@@ -168,25 +240,13 @@ def merge_into_staging(
     """
     base = spark.read.parquet(table_location(spark, table))
     inc = blank_text_to_null(increment.select(*base.columns))
-    inc_keys = inc.select(key).distinct()
-    kept = base.join(inc_keys, key, "left_anti")
-    merged = kept.unionByName(inc)
-    stats = (
-        base.select(key, F.lit(1).alias("__b"))
-        .join(inc_keys.select(key, F.lit(1).alias("__i")), key, "full")
-        .agg(
-            F.count("__b").alias("base_rows"),
-            F.count("__i").alias("increment_rows"),
-            F.count_if(F.col("__b").isNotNull() & F.col("__i").isNotNull()).alias("matched"),
-            F.count_if(F.col("__b").isNull() & F.col("__i").isNotNull()).alias("inserted"),
-        )
-        .collect()[0]
-    )
-    base_rows = base.count()
-    increment_rows = inc.count()
-    replace_tables(spark, {table: merged})
+    kept = base.join(inc.select(key), key, "left_anti")
+    replace_tables(spark, {table: kept.unionByName(inc)})
+    # Line ids are unique in both, so the counts of the three tables tell the rest.
+    base_rows, increment_rows = base.count(), inc.count()
     after = spark.table(table).agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("d")).collect()[0]
-    return MergeResult(base_rows, increment_rows, stats["matched"], stats["inserted"], after["n"], after["d"])
+    inserted = after["n"] - base_rows
+    return MergeResult(base_rows, increment_rows, increment_rows - inserted, inserted, after["n"], after["d"])
 
 
 def apply_status_to_fact(

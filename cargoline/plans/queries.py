@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargoline.operators import approx, models, profiling, reports, updates, validation, warehouse
+from cargoline.operators import analysis, approx, models, profiling, reports, updates, validation, warehouse
 from cargoline.plans import jobs
 from cargoline.plans.star import STAGING_TABLE, built_star, star_from_catalog
 from cargoline.schema import ORDER_UPDATES
@@ -152,6 +152,12 @@ def price_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.price_drift_check(built_star(spark, data_dir).staging, read_catalog(spark, data_dir))
 
 
+def fact_order_lines_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines under the customer and product versions of their time."""
+    star = built_star(spark, data_dir)
+    return warehouse.fact_order_lines_history(star.fact, star.staging, warehouse.dim_product_history(read_catalog(spark, data_dir)))
+
+
 # Warehouse validation.
 
 
@@ -319,6 +325,27 @@ def promise_gap_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.promise_gap_by_mode(star.fact, star.dim_geography, star.dim_shipping, read_promises(spark, data_dir))
 
 
+# Analyses of backlog, lateness, sales and retention.
+
+
+def daily_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = built_star(spark, data_dir)
+    return analysis.daily_open_orders(star.fact, star.dim_date)
+
+
+def late_delivery_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = built_star(spark, data_dir)
+    return analysis.late_delivery_factors(star.fact, star.dims())
+
+
+def sales_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.sales_change_drivers(built_star(spark, data_dir).fact)
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.customer_cohorts(built_star(spark, data_dir).fact)
+
+
 # Approximate reports.
 
 
@@ -347,6 +374,13 @@ def update_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.update_arrival_lag(read_updates(spark, data_dir))
 
 
+def order_line_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each line reached which status, from its valid feed messages."""
+    staging = built_star(spark, data_dir).staging
+    checked = updates.check_messages(read_updates(spark, data_dir).dropDuplicates(["update_id"]), updates.known_lines(staging))
+    return updates.order_line_lifecycle(updates.valid_messages(checked), staging)
+
+
 
 # Jobs that write their outputs under the shared folder and the catalog.
 
@@ -390,6 +424,11 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_warehouse(spark, data_dir)
 
 
+def export_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines that contradict themselves, with every reason, stored as a table."""
+    return jobs.store_line_faults(spark, built_star(spark, data_dir).staging)
+
+
 # Streams over the status feed, read from the feed table as it lands.
 
 

@@ -24,18 +24,56 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 DATE_TEXT = "yyyy-MM-dd"
 
 
-def read_raw_csv(
-    spark: SparkSession, path: str, schema: StructType = ORDER_EXPORT, encoding: str = "ISO-8859-1"
-) -> DataFrame:
-    """Read a raw export CSV, binding columns to ``schema`` by their normalised header names."""
+# Texts that mean a missing value, besides the empty one.
+MISSING_WORDS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+_WHOLE = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(inf|Infinity)$"
+
+
+def read_text_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Read a delivered CSV with a header, every column as text and missing values as null.
+
+    Quoted text may hold commas, doubled quotes and line breaks; white space is kept. A
+    file is read by one task, since a line break may lie within quotes, so large exports
+    should come as several files, each with the header.
+    """
     text = (
         spark.read.option("header", True)
         .option("encoding", encoding)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("inferSchema", False)
         .csv(path)
     )
-    named = normalize_column_names(text)
+    present = lambda c: (c != "") & ~c.isin(*MISSING_WORDS)
+    return text.select(*[F.when(present(F.col(f"`{c}`")), F.col(f"`{c}`")).alias(c) for c in text.columns])
+
+
+def infer_types(text: DataFrame) -> list[tuple[str, str, int]]:
+    """Name, type and number of present values of each text column, from one pass over all rows.
+
+    ``bigint`` if all are whole numbers of 64 bits without a decimal point, ``double`` if
+    all are numbers, otherwise ``string``, also for a column without values.
+    """
+    all_true = lambda c: F.min(F.when(c, F.lit(1)).otherwise(F.lit(0)))
+    facts = []
+    for name in text.columns:
+        c = F.col(f"`{name}`")
+        whole = c.isNull() | (c.rlike(_WHOLE) & c.try_cast("bigint").isNotNull())
+        facts.append(F.struct(F.count(c).alias("n"), all_true(whole).alias("whole"), all_true(c.isNull() | c.rlike(_NUMBER)).alias("number")))
+    found = text.agg(*[f.alias(str(i)) for i, f in enumerate(facts)]).first()
+    kind = lambda f: "string" if not f["n"] or not f["number"] else "bigint" if f["whole"] else "double"
+    return [(name, kind(f), f["n"]) for name, f in zip(text.columns, found)]
+
+
+def read_raw_csv(
+    spark: SparkSession, path: str, schema: StructType = ORDER_EXPORT, encoding: str = "ISO-8859-1"
+) -> DataFrame:
+    """Read a raw export CSV, binding columns to ``schema`` by their normalised header names."""
+    named = normalize_column_names(read_text_csv(spark, path, encoding))
     named = named.withColumnsRenamed({k: v for k, v in HEADER_ALIASES.items() if k in named.columns})
     missing = [f.name for f in schema.fields if f.name not in named.columns]
     if missing:

@@ -41,3 +41,23 @@ def test_clean_csv_round_trip(spark, data_dir):
     back = read_clean_csv(spark, path, clean.schema)
     assert back.schema == clean.schema
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in clean.collect()], "clean csv")
+
+
+def test_delivered_csv_keeps_every_value_and_finds_types(spark):
+    # Made-up fields with everything that can go wrong in a delivered file.
+    text = (
+        'whole,real,label,none,mixed,big,"odd, name"\r\n'
+        '1,2,"a, ""b""\nc",NA,1,9223372036854775807,"null"\r\n'
+        '-5,1.5e3,  é  ,,x,9223372036854775808,nan \r\n'
+        '"N/A",#N/A,"",null,<NA>,-nan,Null\r\n'
+    )
+    folder = tempfile.mkdtemp(prefix="delivered-")
+    for part in ("a", "b"):
+        with open(os.path.join(folder, f"{part}.csv"), "w", encoding="latin-1", newline="") as out:
+            out.write(text)
+    types = jobs.load_raw_export(spark, folder, "csvtest.raw")
+    assert [tuple(r) for r in types.collect()] == [
+        ("whole", "bigint", 4), ("real", "double", 4), ("label", "string", 4), ("none", "string", 0), ("mixed", "string", 4), ("big", "double", 4), ("odd, name", "string", 4),
+    ]
+    rows = [(1, 2.0, 'a, "b"\nc', None, "1", 2.0**63, None), (-5, 1500.0, "  é  ", None, "x", 2.0**63, "nan "), (None, None, None, None, None, None, "Null")]
+    assert sorted(map(tuple, spark.table("csvtest.raw").collect()), key=str) == sorted(rows * 2, key=str)

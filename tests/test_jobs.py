@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from cargoline.operators import validation
 from cargoline.plans import jobs
-from cargoline.plans.star import STAGING_TABLE, star_from_catalog, star_from_export
+from cargoline.plans.star import STAGING_TABLE, WAREHOUSE_TABLES, star_from_catalog, star_from_export
 from cargoline.sources.catalog import table_location
 from cargoline.sources.storage import run_folder
 from cargoline.sources.tables import read_export
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: [(v is None, v) for v in r])
 
 
 def test_refresh_twice_gives_same_tables_and_checks(spark, data_dir):
@@ -102,3 +102,50 @@ def test_check_report_sees_injected_faults(spark, data_dir):
     assert report["shipped_before_order"] == clean_report["shipped_before_order"] + 1
     assert report["lost_lines"] == clean_report["lost_lines"] - 4
     assert report["financial_mismatches"] >= 1
+
+
+def star_rows(spark):
+    return {name: rows(spark.table(f"dw.{name}")) for name in WAREHOUSE_TABLES}
+
+
+def test_update_keeps_numbers_and_equals_a_full_build(spark, data_dir, monkeypatch):
+    run = jobs.clean_export(spark, read_export(spark, data_dir("sf0.001")), run_folder(spark, "clean_lines"))
+    clean = jobs.read_clean(spark, run.path)
+    # Lines 401 to 600 come again, moved to a place that sorts first; their customers and products have other values now.
+    moved = F.col("order_item_id") <= 600
+    increment = clean.where(F.col("order_item_id") > 400).withColumns(
+        {c: F.when(moved, F.lit(f"Aa {c}")).otherwise(F.col(c)) for c in ("market", "customer_city", "product_name", "shipping_mode")}
+    )
+    jobs.load_staging(spark, clean.where(moved))
+    jobs.build_star_schema(spark, spark.table(STAGING_TABLE))
+    before = star_rows(spark)
+    jobs.merge_into_staging(spark, increment)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs, "point_tables", lambda *_: (_ for _ in ()).throw(RuntimeError("catalog is away")))
+        with pytest.raises(RuntimeError):
+            jobs.update_star_schema(spark, increment)
+    assert star_rows(spark) == before
+
+    report = jobs.update_star_schema(spark, increment).collect()
+    after = star_rows(spark)
+    for name in ("dim_geography", "dim_shipping"):
+        # Old members keep their numbers; new ones follow without gaps, in sorted order.
+        assert after[name][: len(before[name])] == before[name]
+        new = after[name][len(before[name]) :]
+        assert new and [r[0] for r in after[name]] == list(range(1, len(after[name]) + 1))
+        assert [r[1:] for r in new] == sorted((r[1:] for r in new), key=lambda r: [(v is None, v) for v in r])
+    assert {r.geography_id for r in report if not r.is_new} == {r[0] for r in before["dim_geography"]}
+    assert sum(r.fact_lines for r in report) == len(after["fact_order_lines"])
+
+    jobs.update_star_schema(spark, increment)
+    assert star_rows(spark) == after
+
+    def without_numbers():
+        fact = spark.table("dw.fact_order_lines").join(spark.table("dw.dim_geography"), "geography_id").join(spark.table("dw.dim_shipping"), "shipping_id")
+        return rows(fact.drop("geography_id", "shipping_id"))
+
+    updated = without_numbers()
+    jobs.build_star_schema(spark, spark.table(STAGING_TABLE))
+    assert without_numbers() == updated
+    assert all(rows(spark.table(f"dw.{name}")) == after[name] for name in ("dim_customer", "dim_product", "dim_date"))
