@@ -6,10 +6,11 @@ leading-zero count and a few mantissa bits. Bands of registers find candidate
 pairs; the registers that two sketches share, corrected for chance collisions,
 estimate their similarity; survivors are confirmed on the full sets.
 
-Work stays linear where copies abound. Equal sets collapse first. In every
-band bucket, all members are compared with one pivot only, which joins most of
-a large group; members of different groups that still share buckets are then
-compared with each other.
+Little is compared where copies abound. Equal sets collapse first. In every band
+bucket, all members are compared with one pivot only, the likely origin of a
+group of copies, which joins most of a large group. Members of different groups that
+still share buckets then meet in blocks of bounded size. There they are judged by
+all their registers, so that only pairs close to the threshold leave a block.
 """
 
 from __future__ import annotations
@@ -33,9 +34,13 @@ MANTISSA_BITS = 10
 # Registers kept for the estimate, whose standard error is then at most 0.045.
 ESTIMATE_REGISTERS = 128
 ESTIMATE_MARGIN = 0.18
+# Members of a bucket that are compared with each other in one piece.
+BLOCK_ROWS = 512
 # Two unrelated registers agree by chance this often: the integral of squared bucket odds.
 CHANCE_AGREEMENT = 0.25 * np.log(2) / 2**MANTISSA_BITS
 
+# Texts that agree in these have equal shingle sets.
+SAME_SET = ["n_shingles", "set_low", "set_high"]
 _SKETCH = "row_id long, n_shingles long, set_low long, set_high long, registers binary, bands array<long>"
 
 
@@ -68,7 +73,8 @@ def _band_keys(registers: np.ndarray, copies: int) -> np.ndarray:
     return mix(keys ^ salts(BANDS, seed=5 + copies)).view(np.int64)
 
 
-def _sketches(min_percent: int):
+def _sketches(min_percent: int, estimate_registers: int = ESTIMATE_REGISTERS):
+    """Sketch texts; ``registers`` holds ``estimate_registers`` each under the set's own salts and a larger partner's."""
     min_similarity = min_percent / 100
     n_registers = BANDS * band_registers(min_similarity)
 
@@ -84,7 +90,7 @@ def _sketches(min_percent: int):
                 own = _salt_copies(n, n_registers)
                 # A slightly larger partner may use fewer salts: index this set under both.
                 other = _salt_copies(np.ceil(n / min_similarity), n_registers)
-                kept = np.zeros((words.n_docs, 2 * ESTIMATE_REGISTERS), np.uint16)
+                kept = np.zeros((words.n_docs, 2 * estimate_registers), np.uint16)
                 bands = [[] for _ in range(words.n_docs)]
                 # Smaller sets are too far even from one with a single shingle more.
                 linkable = n * (100 - min_percent) >= min_percent
@@ -96,7 +102,7 @@ def _sketches(min_percent: int):
                     registers = _registers(place[doc[mine]], hashed[mine], len(rows), int(copies), n_registers)
                     for half, who in enumerate((own, other)):
                         here = who[rows] == copies
-                        kept[rows[here], half * ESTIMATE_REGISTERS : (half + 1) * ESTIMATE_REGISTERS] = registers[here, :: n_registers // ESTIMATE_REGISTERS][:, :ESTIMATE_REGISTERS]
+                        kept[rows[here], half * estimate_registers : (half + 1) * estimate_registers] = registers[here, :: n_registers // estimate_registers][:, :estimate_registers]
                     for row, keys in zip(rows, _band_keys(registers, int(copies))):
                         bands[row].append(keys)
                 sizes = np.array([sum(map(len, x)) for x in bands])
@@ -135,6 +141,30 @@ def _estimated(min_similarity: float):
     return keep
 
 
+def _met(min_similarity: float):
+    """Pairs of different groups within a block, or between two, whose registers agree often enough."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in batch.column("members"):
+                flat = members.values
+                row, group, block = (flat.field(c).to_numpy() for c in ("row_id", "group", "block"))
+                registers = np.frombuffer(b"".join(flat.field("registers").to_pylist()), np.uint16).reshape(len(row), 2, -1)
+                margin = 4 * np.sqrt(min_similarity * (1 - min_similarity) / registers.shape[2])
+                least = CHANCE_AGREEMENT + (min_similarity - margin) * (1 - CHANCE_AGREEMENT)
+                one_block = len(np.unique(block)) == 1
+                for i in range(len(row)):
+                    # A pair within one of two blocks meets where that block is alone.
+                    others = np.flatnonzero((row > row[i]) & (group != group[i]) & (one_block | (block != block[i])))
+                    theirs = registers[others]
+                    agree = np.max([(theirs[:, x] == registers[i, y]).mean(axis=1) for x in (0, 1) for y in (0, 1)], axis=0) if len(others) else np.zeros(0)
+                    near = others[agree >= least]
+                    if len(near):
+                        yield pa.record_batch([pa.array(np.full(len(near), row[i])), pa.array(row[near])], names=["a", "b"])
+
+    return meet
+
+
 def _confirmed(min_percent: int):
     """Keep pairs of texts whose full shingle sets are similar enough, in whole numbers."""
 
@@ -161,17 +191,31 @@ def _by_row(words) -> tuple[np.ndarray, np.ndarray]:
     return hashed, np.cumsum(np.bincount(doc, minlength=words.n_docs))[:-1]
 
 
-def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs (a, b) that pass the estimate and then the comparison of full sets."""
-
-    def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        table = only_near(table, "row_id", pairs.select(F.explode(F.array("a", "b")).alias("id")))
-        left = table.select(F.col("row_id").alias("a"), F.col(column).alias("left"))
-        right = table.select(F.col("row_id").alias("b"), F.col(column).alias("right"))
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-
-    likely = stored(with_both(pairs, sets, "registers").mapInArrow(_estimated(min_percent / 100), "a long, b long"), "near_duplicates/likely")
-    return with_both(likely, texts, "text").mapInArrow(_confirmed(min_percent), "a long, b long")
+def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """Pairs (a, b) with the column of both rows."""
+    table = only_near(table, "row_id", pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    left = table.select(F.col("row_id").alias("a"), F.col(column).alias("left"))
+    right = table.select(F.col("row_id").alias("b"), F.col(column).alias("right"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+
+
+def _meetings(open_keys: DataFrame, sets: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that share a band and look similar enough by all their registers."""
+    rows = open_keys.select("row_id").distinct()
+    wanted = only_near(texts, "row_id", rows).join(rows, "row_id", "left_semi")
+    n_registers = BANDS * band_registers(min_percent / 100)
+    # An id on several rows stands only for the texts that were compared before.
+    own = ["row_id", *SAME_SET]
+    sketches = wanted.mapInArrow(_sketches(min_percent, n_registers), _SKETCH).join(sets.select(own), own, "left_semi")
+    registers = stored(sketches.dropDuplicates(own).select("row_id", "registers"), "near_duplicates/registers")
+    blocks = open_keys.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    dealt = open_keys.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("row_id"), "blocks"))
+    # Every block meets itself and every other block of its bucket once.
+    placed = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(registers, "row_id")
+    met = placed.groupBy("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list(F.struct("row_id", "group", "block", "registers")).alias("members")
+    )
+    return met.select("members").mapInArrow(_met(min_percent / 100), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_percent: int = 85) -> DataFrame:
@@ -186,7 +230,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("row_id"), F.col(text_col).alias("text"))
     sketches = stored(texts.mapInArrow(_sketches(min_percent), _SKETCH), "near_duplicates/sketches")
-    same = ["n_shingles", "set_low", "set_high"]
+    same = SAME_SET
     known = sketches.where("n_shingles > 0 and row_id is not null")
     groups = known.groupBy(*same).agg(F.min("row_id").alias("set_id"))
     # An id on several rows ties their sets together.
@@ -197,12 +241,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = groups.select(F.col("set_id").alias("row_id"), *same)
     sets = known.join(first, ["row_id", *same], "left_semi").dropDuplicates(["row_id", *same])
     keys = sets.select("row_id", F.explode("bands").alias("band"))
-    pivots = keys.groupBy("band").agg(F.min("row_id").alias("pivot"), F.max("row_id").alias("last")).where("pivot < last")
-    keys = stored(keys.join(pivots.select("band", "pivot"), "band"), "near_duplicates/bands")
-
-    stars = keys.where("pivot < row_id").select(F.col("pivot").alias("a"), F.col("row_id").alias("b")).distinct()
+    # The text that a group of copies comes from shares more buckets with more of them than they share with
+    # each other, so it is each bucket's pivot and links them all.
+    shared = keys.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    popular = stored(keys.join(shared, "band").groupBy("row_id").agg(F.sum("size").alias("popularity"), F.collect_list("band").alias("bands")), "near_duplicates/popularity")
+    keys = popular.select("row_id", "popularity", F.explode("bands").alias("band"))
+    pivots = keys.groupBy("band").agg(F.max_by("row_id", F.struct("popularity", -F.col("row_id"))).alias("pivot"))
+    keys = stored(keys.drop("popularity").join(pivots, "band"), "near_duplicates/bands")
+
+    stars = keys.where("pivot <> row_id").select(F.least("pivot", "row_id").alias("a"), F.greatest("pivot", "row_id").alias("b")).distinct()
     stars = stored(stars, "near_duplicates/pairs")
-    linked = stored(_links(stars, sets, texts, min_percent), "near_duplicates/links")
+    confirmed = lambda pairs: stored(_with_both(pairs, texts, "text").mapInArrow(_confirmed(min_percent), "a long, b long"), "near_duplicates/links")
+    likely = stored(_with_both(stars, sets, "registers").mapInArrow(_estimated(min_percent / 100), "a long, b long"), "near_duplicates/likely")
+    linked = confirmed(likely)
     star_groups = connected_components(linked, "a", "b")
 
     # Buckets that one group fills are done; elsewhere, members of different groups meet.
@@ -211,15 +262,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     open_keys = stored(grouped.join(mixed.select("band"), "band", "left_semi"), "near_duplicates/open_bands")
-    a, b = open_keys.alias("a"), open_keys.alias("b")
-    across = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.group") != F.col("b.group")) & (F.col("a.row_id") < F.col("b.row_id")))
-        .select(F.col("a.row_id").alias("a"), F.col("b.row_id").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    across = stored(across, "near_duplicates/pairs")
-    more = stored(_links(across, sets, texts, min_percent), "near_duplicates/links")
+    across = stored(_meetings(open_keys, sets, texts, min_percent).join(stars, ["a", "b"], "left_anti"), "near_duplicates/pairs")
+    more = confirmed(across)
 
     ties = members.where("row_id <> set_id").select(F.col("set_id").alias("a"), F.col("row_id").alias("b"))
     components = connected_components(linked.unionByName(more).unionByName(ties), "a", "b")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cargoline.sources.storage import run_folder
 
-# Hash slots of a row filter: at most this many numbers are broadcast.
+# Hash slots of a row filter: one bit each is broadcast, 128 KB in all.
 FILTER_SLOTS = 1 << 20
 
 
@@ -15,11 +15,15 @@ def only_near(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows of ``df`` whose key shares a hash slot with one of the single column ``wanted``.
 
     Keeps every wanted row and few others, so that an exact join after it shuffles
-    little. What is broadcast stays bounded however many keys are wanted.
+    little. What is broadcast has the same small size however many keys are wanted.
     """
-    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_SLOTS))
-    slots = wanted.select(slot(F.col(wanted.columns[0])).alias("__slot")).distinct()
-    return df.join(F.broadcast(slots), slot(F.col(key)) == F.col("__slot"), "left_semi")
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_SLOTS)) + 1
+    own = slot(F.col(wanted.columns[0]))
+    bitmaps = wanted.groupBy(F.bitmap_bucket_number(own).alias("__part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(own)).alias("__bits"))
+    bit = F.bitmap_bit_position(slot(F.col(key)))
+    byte = F.conv(F.hex(F.substring(F.col("__bits"), (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = df.join(F.broadcast(bitmaps), F.bitmap_bucket_number(slot(F.col(key))) == F.col("__part"))
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(df.columns)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

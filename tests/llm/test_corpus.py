@@ -19,6 +19,7 @@ from cargoline.llm.language_model import ContextCounts, score_texts
 from cargoline.llm.near_duplicates import near_duplicates
 from cargoline.llm.repeated_passages import repeated_passages
 from cargoline.llm.secrets import ENCODINGS, encoding_of, redact_secrets, secret_spans
+from cargoline.llm.storage import only_near
 from cargoline.llm.vector_search import top_matches
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, text_size int"
@@ -223,3 +224,34 @@ def test_copies_from_80_percent_on_leave_the_corpus(spark):
     rows = [(2 * i + k, " ".join(w + prose(rng, k * (1 if len(w) == 8 else 22)))) for i, w in enumerate(pairs) for k in (0, 1)]
     kept = stages.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(r["doc_id"] for r in kept.collect()) == [2 * i for i in range(120)]
+
+
+def test_large_families_of_copies_lose_no_link(spark, monkeypatch):
+    # Copies of one text whose links mostly run through it, and others that are alike but not enough; small blocks.
+    monkeypatch.setattr("cargoline.llm.near_duplicates.BLOCK_ROWS", 16)
+    rng = random.Random(21)
+    base = prose(rng, 160)
+
+    def edited(n):
+        words = list(base)
+        for at in rng.sample(range(0, 160, 8), n):
+            words[at] = f"edit{rng.random()}"
+        return words
+
+    rows = {i: edited(n) for i, n in enumerate([2, 3, 4, 5, 6] * 24)} | {500: base}
+    sets = {i: {tuple(w[k : k + 5]) for k in range(156)} for i, w in rows.items()}
+    group = {i: i for i in rows}
+    links = [(a, b) for a in rows for b in rows if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in range(8):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(df).collect()} == group and len(set(group.values())) > 20
+
+
+def test_row_filter_keeps_all_wanted_rows(spark):
+    wanted = spark.range(0, 5000, 7)
+    near = only_near(spark.range(5000).withColumn("x", F.col("id") * 2), "id", wanted)
+    found = {r["id"] for r in near.collect()}
+    assert near.columns == ["id", "x"] and set(range(0, 5000, 7)) <= found and len(found) < 800
+    assert only_near(spark.range(9), "id", wanted.where("false")).count() == 0
