@@ -34,16 +34,21 @@ MANTISSA_BITS = 10
 # Registers kept for the estimate, whose standard error is then at most 0.045.
 ESTIMATE_REGISTERS = 128
 ESTIMATE_MARGIN = 0.18
-# Members of a bucket that are compared with each other in one piece.
+# Members of a bucket that are compared with each other in one piece, and the registers that judge
+# them: more than for the first estimate, with a byte for each.
 BLOCK_ROWS = 512
-# Two unrelated registers agree by chance this often: the integral of squared bucket odds.
-CHANCE_AGREEMENT = 0.25 * np.log(2) / 2**MANTISSA_BITS
+MEETING_REGISTERS, MEETING_BITS = 384, 3
 
 # Texts that agree in these have equal shingle sets.
 SAME_SET = ["n_shingles", "set_low", "set_high"]
 _SKETCH = "row_id long, n_shingles long, set_low long, set_high long, registers binary, bands array<long>"
 
 
+def chance_agreement(mantissa_bits: int = MANTISSA_BITS) -> float:
+    """How often two unrelated registers agree: the integral of squared bucket odds."""
+    return 0.25 * np.log(2) / 2**mantissa_bits
+
+
 def band_registers(min_similarity: float) -> int:
     """The most registers that a band may have: 12 for a similarity of 0.85, 9 for 0.8."""
     return max(1, int(np.log(1 - MISSED ** (1 / BANDS)) / np.log(min_similarity))) if min_similarity < 1 else 12
@@ -73,8 +78,9 @@ def _band_keys(registers: np.ndarray, copies: int) -> np.ndarray:
     return mix(keys ^ salts(BANDS, seed=5 + copies)).view(np.int64)
 
 
-def _sketches(min_percent: int, estimate_registers: int = ESTIMATE_REGISTERS):
+def _sketches(min_percent: int, estimate_registers: int = ESTIMATE_REGISTERS, mantissa_bits: int = MANTISSA_BITS):
     """Sketch texts; ``registers`` holds ``estimate_registers`` each under the set's own salts and a larger partner's."""
+    kind = np.uint8 if mantissa_bits <= 3 else np.uint16
     min_similarity = min_percent / 100
     n_registers = BANDS * band_registers(min_similarity)
 
@@ -90,7 +96,7 @@ def _sketches(min_percent: int, estimate_registers: int = ESTIMATE_REGISTERS):
                 own = _salt_copies(n, n_registers)
                 # A slightly larger partner may use fewer salts: index this set under both.
                 other = _salt_copies(np.ceil(n / min_similarity), n_registers)
-                kept = np.zeros((words.n_docs, 2 * estimate_registers), np.uint16)
+                kept = np.zeros((words.n_docs, 2 * estimate_registers), kind)
                 bands = [[] for _ in range(words.n_docs)]
                 # Smaller sets are too far even from one with a single shingle more.
                 linkable = n * (100 - min_percent) >= min_percent
@@ -102,7 +108,7 @@ def _sketches(min_percent: int, estimate_registers: int = ESTIMATE_REGISTERS):
                     registers = _registers(place[doc[mine]], hashed[mine], len(rows), int(copies), n_registers)
                     for half, who in enumerate((own, other)):
                         here = who[rows] == copies
-                        kept[rows[here], half * estimate_registers : (half + 1) * estimate_registers] = registers[here, :: n_registers // estimate_registers][:, :estimate_registers]
+                        kept[rows[here], half * estimate_registers : (half + 1) * estimate_registers] = registers[here, :: n_registers // estimate_registers][:, :estimate_registers] >> (MANTISSA_BITS - mantissa_bits)
                     for row, keys in zip(rows, _band_keys(registers, int(copies))):
                         bands[row].append(keys)
                 sizes = np.array([sum(map(len, x)) for x in bands])
@@ -135,7 +141,7 @@ def _estimated(min_similarity: float):
                 for i in (2, 3)
             )
             agree = np.stack([(a[:, i] == b[:, j]).mean(axis=1) for i in (0, 1) for j in (0, 1)]).max(axis=0)
-            similarity = (agree - CHANCE_AGREEMENT) / (1 - CHANCE_AGREEMENT)
+            similarity = (agree - chance_agreement()) / (1 - chance_agreement())
             yield batch.select([0, 1]).filter(pa.array(similarity >= min_similarity - ESTIMATE_MARGIN))
 
     return keep
@@ -144,14 +150,16 @@ def _estimated(min_similarity: float):
 def _met(min_similarity: float):
     """Pairs of different groups within a block, or between two, whose registers agree often enough."""
 
+    chance = chance_agreement(MEETING_BITS)
+
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members in batch.column("members"):
                 flat = members.values
                 row, group, block = (flat.field(c).to_numpy() for c in ("row_id", "group", "block"))
-                registers = np.frombuffer(b"".join(flat.field("registers").to_pylist()), np.uint16).reshape(len(row), 2, -1)
+                registers = np.frombuffer(b"".join(flat.field("registers").to_pylist()), np.uint8).reshape(len(row), 2, -1)
                 margin = 4 * np.sqrt(min_similarity * (1 - min_similarity) / registers.shape[2])
-                least = CHANCE_AGREEMENT + (min_similarity - margin) * (1 - CHANCE_AGREEMENT)
+                least = (min_similarity - margin) * (1 - chance) + chance
                 one_block = len(np.unique(block)) == 1
                 for i in range(len(row)):
                     # A pair within one of two blocks meets where that block is alone.
@@ -203,10 +211,9 @@ def _meetings(open_keys: DataFrame, sets: DataFrame, texts: DataFrame, min_perce
     """Pairs (a, b) of different groups that share a band and look similar enough by all their registers."""
     rows = open_keys.select("row_id").distinct()
     wanted = only_near(texts, "row_id", rows).join(rows, "row_id", "left_semi")
-    n_registers = BANDS * band_registers(min_percent / 100)
     # An id on several rows stands only for the texts that were compared before.
     own = ["row_id", *SAME_SET]
-    sketches = wanted.mapInArrow(_sketches(min_percent, n_registers), _SKETCH).join(sets.select(own), own, "left_semi")
+    sketches = wanted.mapInArrow(_sketches(min_percent, MEETING_REGISTERS, MEETING_BITS), _SKETCH).join(sets.select(own), own, "left_semi")
     registers = stored(sketches.dropDuplicates(own).select("row_id", "registers"), "near_duplicates/registers")
     blocks = open_keys.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
     dealt = open_keys.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("row_id"), "blocks"))
