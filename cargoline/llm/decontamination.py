@@ -71,6 +71,18 @@ def _places(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
     return out
 
 
+def _vocabulary(text: DataFrame) -> np.ndarray:
+    """The distinct word hashes of all passages, sorted."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch.column(0)):
+                yield pa.record_batch([pa.array(np.unique(words.hash).view(np.int64))], names=["word"])
+
+    found = text.mapInArrow(distinct, "word long").distinct().toArrow().column("word").to_numpy()
+    return np.sort(found.astype(np.int64).view(np.uint64))
+
+
 def _document_frequencies(text: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
     """The number of documents, and of those that hold each vocabulary word."""
 
@@ -130,29 +142,30 @@ def _randomised_svd(passages: DataFrame, tasks: int, vocabulary: np.ndarray, wei
 def build_index(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> list[PassageIndex]:
     """Index the benchmark's passages against the corpus they are searched in.
 
-    Null, empty and blank passages are left out. One index holds at most about
-    ``ITEMS_PER_PASS`` passages; a larger benchmark gives several.
+    Null, empty and blank passages are left out. All passages share one latent space. One
+    index holds at most about ``ITEMS_PER_PASS`` of them; a larger benchmark gives several.
     """
     passages = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")).where(F.col("text").isNotNull())
-    parts = passages.count() // ITEMS_PER_PASS + 1
-    out = []
+    vocabulary = _vocabulary(passages.select("text"))
+    if not len(vocabulary):
+        return []
+    n, found = _document_frequencies(docs.select(text_col), vocabulary)
+    # Half a document keeps weights above zero for words that all documents hold.
+    weight = np.log((n + 1) / (found + 0.5))
+    n_passages = passages.count()
+    latent = _randomised_svd(passages.select("text"), n_passages // ITEMS_PER_TASK + 1, vocabulary, weight)
+    energy = np.append(weight**2, 0.0)
+    out, parts = [], n_passages // ITEMS_PER_PASS + 1
     for part in range(parts):
         own = passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         items = [(r["item_id"], r["text"]) for r in own.orderBy("item_id", "text").collect()]
-        words = _hashed(pa.array([t for _, t in items], pa.string()))
-        kept = [i for i, w in enumerate(words) if len(w)]
-        if not kept:
-            continue
-        words = [words[i] for i in kept]
-        vocabulary = np.unique(np.concatenate(words))
-        n, found = _document_frequencies(docs.select(text_col), vocabulary)
-        # Half a document keeps weights above zero for words that all documents hold.
-        weight = np.log((n + 1) / (found + 0.5))
-        latent = _randomised_svd(own.select("text"), len(items) // ITEMS_PER_TASK + 1, vocabulary, weight)
-        vectors = np.stack([_tf_idf(w, vocabulary, weight) @ latent for w in words], axis=1).astype(np.float32)
-        energy = np.append(weight**2, 0.0)
-        least = 0.5 * min(energy[_places(vocabulary, w)].sum() * min(1, WINDOW / len(w)) for w in words)
-        out.append(PassageIndex(vocabulary, weight, latent, [items[i][0] for i in kept], words, vectors, latent @ vectors, energy, least))
+        hashed = _hashed(pa.array([t for _, t in items], pa.string()))
+        kept = [i for i, w in enumerate(hashed) if len(w)]
+        if kept:
+            words = [hashed[i] for i in kept]
+            vectors = np.stack([_tf_idf(w, vocabulary, weight) @ latent for w in words], axis=1).astype(np.float32)
+            least = 0.5 * min(energy[_places(vocabulary, w)].sum() * min(1, WINDOW / len(w)) for w in words)
+            out.append(PassageIndex(vocabulary, weight, latent, [items[i][0] for i in kept], words, vectors, latent @ vectors, energy, least))
     return out
 
 
@@ -184,7 +197,8 @@ def _leaks(index: PassageIndex, words: Words) -> list[list[dict]]:
     start, stop = start[rich], stop[rich]
     lengths = np.linalg.norm(index.vectors, axis=0)
     needed = MIN_COVERED * np.minimum(1, WINDOW / np.array([len(w) for w in index.words])) * lengths**2
-    best: dict[tuple[int, int], tuple[float, int, float]] = {}
+    # Every window that may hold a passage, by text and passage.
+    likely: dict[tuple[int, int], list[tuple[float, int, float]]] = {}
     for at in range(0, len(start), 512):
         some = start[at : at + 512]
         cells = some[:, None] + np.arange(WINDOW)
@@ -194,23 +208,31 @@ def _leaks(index: PassageIndex, words: Words) -> list[list[dict]]:
         for row, item in np.argwhere(products >= needed).tolist():
             vector = weights[row] @ index.latent[inside[row]]
             cosine = float(products[row, item] / max(np.linalg.norm(vector) * lengths[item], 1e-12))
-            key, covered = (int(words.doc[some[row]]), item), float(products[row, item])
-            if cosine >= MIN_COSINE and covered > best.get(key, (0.0,))[0]:
-                best[key] = (covered, int(some[row]), cosine)
-    for (doc, item), (_, at, cosine) in sorted(best.items()):
-        passage = index.words[item]
-        region = words.hash[max(first[at], at - len(passage)) : min(last[at], at + WINDOW + len(passage))]
-        shared = common_words(passage, region) / len(passage)
-        if shared < PARAPHRASED:
-            continue
-        answer = passage[-ANSWER_WORDS:]
-        ends_at = np.flatnonzero(region[: max(len(region) - len(answer) + 1, 0)] == answer[0])
-        has_answer = any((region[i : i + len(answer)] == answer).all() for i in ends_at)
-        if shared >= COPIED or has_answer:
-            rows[doc].append({"item_id": index.item_ids[item], "cosine": cosine, "shared": shared, "has_answer": has_answer})
+            if cosine >= MIN_COSINE:
+                likely.setdefault((int(words.doc[some[row]]), item), []).append((float(products[row, item]), int(some[row]), cosine))
+    for (doc, item), windows in sorted(likely.items()):
+        passage, found = index.words[item], None
+        for _, at, cosine in sorted(windows, reverse=True):
+            region = words.hash[max(first[at], at - len(passage)) : min(last[at], at + WINDOW + len(passage))]
+            shared = common_words(passage, region) / len(passage)
+            if shared < PARAPHRASED or (found and shared <= found["shared"]):
+                continue
+            has_answer = _holds(region, passage[-ANSWER_WORDS:])
+            if shared >= COPIED or has_answer:
+                found = {"item_id": index.item_ids[item], "cosine": cosine, "shared": shared, "has_answer": has_answer}
+            if shared == 1:
+                break
+        if found:
+            rows[doc].append(found)
     return rows
 
 
+def _holds(region: np.ndarray, answer: np.ndarray) -> bool:
+    """Whether the words of ``answer`` stand together in the region."""
+    starts = np.flatnonzero(region[: max(len(region) - len(answer) + 1, 0)] == answer[0])
+    return any((region[i : i + len(answer)] == answer).all() for i in starts)
+
+
 def leaked_passages(text: Column, indexes: list[PassageIndex]) -> Column:
     """The benchmark passages that a text holds: id, cosine, share of common words, and whether the answer is there.
 

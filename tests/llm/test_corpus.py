@@ -255,3 +255,38 @@ def test_row_filter_keeps_all_wanted_rows(spark):
     found = {r["id"] for r in near.collect()}
     assert near.columns == ["id", "x"] and set(range(0, 5000, 7)) <= found and len(found) < 800
     assert only_near(spark.range(9), "id", wanted.where("false")).count() == 0
+
+
+def test_copies_are_found_among_repeated_words_and_in_parts(spark, monkeypatch):
+    # Every text repeats words of its passage, or an excerpt of it, before the full copy.
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 8)
+    rng = random.Random(31)
+    items = {i: prose(rng, rng.choice([12, 30, 59, 90]), "abcdefghijklmnop") for i in range(30)}
+    rows = {}
+    for i, words in items.items():
+        lure = [rng.choice(words)] * 40 if i % 2 else words[5:37]
+        rows[i] = prose(rng, 70) + lure + prose(rng, 150) + words + prose(rng, 50)
+        loose = list(words)
+        for at in rng.sample(range(len(words) - 5), len(words) // 5):
+            loose[at] = "other"
+        rows[100 + i] = prose(rng, 40) + loose + prose(rng, 60)
+        rows[200 + i] = prose(rng, 300, "abcdefghijklmnop")
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = df.select("doc_id", decontamination.leaked_passages(F.col("text"), decontamination.build_index(df, bench)).alias("l")).collect()
+    assert {r["doc_id"]: [x["item_id"] for x in r["l"]] for r in found if r["l"]} == {k + i: [i] for i in items for k in (0, 100)}
+    assert decontamination.build_index(df, bench.where("false")) == []
+
+
+def test_stages_handle_null_ids_missing_languages_and_clashing_names(spark):
+    rng = random.Random(41)
+    texts = [" ".join(prose(rng, 60)) for _ in range(40)]
+    rows = [(i if i % 4 else None, t, None, None, 0, 1, 2, 3) for i, t in enumerate([*texts, texts[0], "12 34", None])]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, size int, passes int, copy int")
+    known = stages.keep_known_languages(df)
+    assert known.count() == 41
+    mixed = stages.draw_mix(known)
+    assert sorted(mixed.columns) == sorted(df.columns) and {r["size"] for r in mixed.collect()} == {1}
+    # One source takes its whole size once, the rows without an id included.
+    assert sum(len(r["text"].split()) for r in mixed.collect()) == 41 * 60
+    assert sorted(stages.draw_mix(known).collect(), key=str) == sorted(mixed.collect(), key=str)
