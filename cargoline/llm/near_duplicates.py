@@ -261,7 +261,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     confirmed = lambda pairs: stored(_with_both(pairs, texts, "text").mapInArrow(_confirmed(min_percent), "a long, b long"), "near_duplicates/links")
     likely = stored(_with_both(stars, sets, "registers").mapInArrow(_estimated(min_percent / 100), "a long, b long"), "near_duplicates/likely")
     linked = confirmed(likely)
-    star_groups = connected_components(linked, "a", "b")
+    # Two steps over the links join a pivot's texts; groups only spare comparisons, so chains may wait.
+    both = linked.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(linked.select(F.col("b").alias("node"), F.col("a").alias("other")))
+    lowest = both.groupBy("node").agg(F.min(F.least("node", "other")).alias("lowest"))
+    star_groups = both.join(lowest.withColumnRenamed("node", "other"), "other").groupBy("node").agg(F.min("lowest").alias("component"))
 
     # Buckets that one group fills are done; elsewhere, members of different groups meet.
     grouped = keys.join(star_groups, keys["row_id"] == star_groups["node"], "left").select(
