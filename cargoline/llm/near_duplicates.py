@@ -34,10 +34,10 @@ MANTISSA_BITS = 10
 # Registers kept for the estimate, whose standard error is then at most 0.045.
 ESTIMATE_REGISTERS = 128
 ESTIMATE_MARGIN = 0.18
-# Members of a bucket that are compared with each other in one piece, and the registers that judge
-# them: more than for the first estimate, with a byte for each.
+# Members of a bucket that are compared with each other in one piece. They are judged by all
+# registers, with fewer mantissa bits, so that each takes a byte.
 BLOCK_ROWS = 512
-MEETING_REGISTERS, MEETING_BITS = 384, 3
+MEETING_BITS = 3
 
 # Texts that agree in these have equal shingle sets.
 SAME_SET = ["n_shingles", "set_low", "set_high"]
@@ -209,11 +209,12 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
 
 def _meetings(open_keys: DataFrame, sets: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     """Pairs (a, b) of different groups that share a band and look similar enough by all their registers."""
-    rows = open_keys.select("row_id").distinct()
-    wanted = only_near(texts, "row_id", rows).join(rows, "row_id", "left_semi")
+    # The few texts that only share a hash slot are dropped by the join with the open rows.
+    wanted = only_near(texts, "row_id", open_keys.select("row_id").distinct())
+    n_registers = BANDS * band_registers(min_percent / 100)
     # An id on several rows stands only for the texts that were compared before.
     own = ["row_id", *SAME_SET]
-    sketches = wanted.mapInArrow(_sketches(min_percent, MEETING_REGISTERS, MEETING_BITS), _SKETCH).join(sets.select(own), own, "left_semi")
+    sketches = wanted.mapInArrow(_sketches(min_percent, n_registers, MEETING_BITS), _SKETCH).join(sets.select(own), own, "left_semi")
     registers = stored(sketches.dropDuplicates(own).select("row_id", "registers"), "near_duplicates/registers")
     blocks = open_keys.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
     dealt = open_keys.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("row_id"), "blocks"))
