@@ -5,23 +5,24 @@ an end mark. Every bit is predicted from four contexts: the previous word with a
 bytes of this one so far, the bytes so far alone, the last three, and the last two. A
 context's counts give a probability. Weights chosen by how much the two longest
 contexts have seen mix the four in the logistic domain, and a table of past outcomes
-refines the mix. Weights and table are learned online in every block of text, each
-word's own count taken off, and averaged. A text's probability is the product over its
-bits, so it covers all that a decoder would need.
+refines the mix. Weights and table are learned online from every training word of each
+block of text, the word's own count taken off, and averaged over the blocks. A text's
+probability is the product over its bits, so it covers all that a decoder would need.
 
 The middle contexts also know the document's kind: its most frequent short word,
 hashed to a few values, which tells languages and styles apart. Naming the kind is
 paid for in the score.
 
 Counts of all contexts stand in one table, by the context's full hash and the byte that
-followed. Each block of text is joined with the contexts that occur in it. Within a
-block, a word after the same word has one price, so each such pair is priced once.
+followed. Each block of text is joined once with the contexts that occur in it. Within a
+block, a word after the same word has one price, so each such pair is priced once, and
+learned from once with its number of occurrences as weight.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -36,7 +37,7 @@ from cargoline.llm.tokens import Words, mix, salts, words_of
 KINDS = 16
 SHORT_WORD = 3
 # Words of text that share one vocabulary; a longer document stands alone.
-BLOCK_WORDS = 650_000
+BLOCK_WORDS = 150_000
 CONTEXTS = 4
 # Word pairs whose bits are handled at once.
 SLICE_WORDS = 16_384
@@ -46,12 +47,11 @@ SENT_ROWS = 1 << 18
 PAIR_GATES, WORD_GATES = 6, 12
 GATES = PAIR_GATES * WORD_GATES
 REFINED_STEPS = 96
-# The mixer learns from one in so many training words, and from more of a small corpus.
-LESSON_STEP = 16
-LEAST_LESSONS = 20_000
-# Words between two updates of the mixer.
-LESSON_WORDS = 8
+# Distinct word pairs between two updates of the mixer.
+LESSON_PAIRS = 64
 LEARNING_RATE = 0.05
+# How far one outcome moves its cell of the refinement table.
+REFINING_RATE = 0.02
 
 _BLOCK = (
     "block long, ids array<long>, places binary, ends binary, trained binary, hashes binary, spelled binary, word_ends binary, seen binary, "
@@ -61,6 +61,12 @@ _TYPES = {
     "places": np.int32, "ends": np.int64, "trained": np.uint8, "hashes": np.uint64, "spelled": np.uint8, "word_ends": np.int64, "seen": np.int64,
     "pair_words": np.int32, "pair_before": np.uint64, "pair_kinds": np.uint8, "pair_seen": np.int64,
 }
+# A block with all that the corpus knows about it: how often its words and its contexts occur in training texts.
+_INFORMED = (
+    "ids array<long>, places binary, ends binary, trained binary, spelled binary, word_ends binary, "
+    "pair_words binary, pair_before binary, pair_kinds binary, pair_seen binary, known binary, keys binary, counts binary"
+)
+_TYPES_INFORMED = _TYPES | {"known": np.int64, "keys": np.int64, "counts": np.int64}
 _END = np.uint64(1)
 
 
@@ -132,7 +138,7 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _unpack(row: dict) -> dict[str, np.ndarray]:
-    return {k: np.frombuffer(row[k], t) for k, t in _TYPES.items() if k in row}
+    return {k: np.frombuffer(row[k], t) for k, t in _TYPES_INFORMED.items() if k in row}
 
 
 def _keys(b: dict[str, np.ndarray], pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -233,72 +239,81 @@ class BitMixer:
             out[pairs] = np.bincount(word, price, minlength=len(pairs))
         return out
 
-    def learn(self, b: dict[str, np.ndarray], pairs: np.ndarray, counts: ContextCounts) -> tuple[np.ndarray, np.ndarray]:
-        """Learn online from training words whose own counts are taken off; returns the bits seen by each weight set and cell."""
+    def learn(self, b: dict[str, np.ndarray], counts: ContextCounts) -> tuple[np.ndarray, np.ndarray]:
+        """Learn online from a block's training words, own counts taken off; returns the bits seen by each weight set and cell."""
         squares = np.full_like(self.weights, 1e-3)
-        by_gate, by_cell = np.zeros(GATES, np.int64), np.zeros((GATES, REFINED_STEPS), np.int64)
+        by_gate, by_cell = np.zeros(GATES), np.zeros(GATES * REFINED_STEPS)
+        pairs = np.flatnonzero(b["pair_seen"])
         for at in range(0, len(pairs), SLICE_WORDS):
-            word, text, keys = _keys(b, pairs[at : at + SLICE_WORDS])
+            own = pairs[at : at + SLICE_WORDS]
+            word, text, keys = _keys(b, own)
+            times = b["pair_seen"][own].astype(np.float32)[word]
             bits = list(_bits(text, [counts.along(k) for k in keys], own=1))
-            # All bits of a byte stand together, and so do those of a few words.
-            bit, gate = (np.stack([x[i] for x in bits], axis=1).ravel() for i in (0, 2))
-            inputs = np.stack([np.stack(x[1]) for x in bits], axis=2).reshape(CONTEXTS, -1)
-            steps = np.searchsorted(word, np.arange(0, word[-1] + 1 + LESSON_WORDS, LESSON_WORDS)) * 8
-            for start, stop in zip(steps[:-1], steps[1:]):
-                self._step(bit[start:stop], inputs[:, start:stop], gate[start:stop], squares, by_gate, by_cell)
-        return by_gate, by_cell
-
-    def _step(self, bit: np.ndarray, inputs: np.ndarray, gate: np.ndarray, squares: np.ndarray, by_gate: np.ndarray, by_cell: np.ndarray) -> None:
+            stops = np.searchsorted(word, np.arange(0, len(own) + LESSON_PAIRS, LESSON_PAIRS))
+            for start, stop in zip(stops[:-1], stops[1:]):
+                part = slice(start, stop)
+                bit, gate = (np.concatenate([x[i][part] for x in bits]) for i in (0, 2))
+                inputs = [np.concatenate([x[1][i][part] for x in bits]) for i in range(CONTEXTS)]
+                self._step(bit, inputs, gate, np.tile(times[part], 8), squares, by_gate, by_cell)
+        return by_gate.astype(np.int64), by_cell.astype(np.int64)
+
+    def _step(self, bit: np.ndarray, inputs: list[np.ndarray], gate: np.ndarray, times: np.ndarray, squares: np.ndarray, by_gate: np.ndarray, by_cell: np.ndarray) -> None:
         _, odds, cell = self.chance(inputs, gate)
-        error = bit - _sigmoid(odds)
+        error = (bit - _sigmoid(odds)) * times
         # Each weight's step shrinks with the errors it has already answered for.
         slope = np.stack([np.bincount(gate, error * x, minlength=GATES) for x in inputs], axis=1)
         squares += slope**2
         self.weights += (LEARNING_RATE * slope / np.sqrt(squares)).astype(np.float32)
-        np.add.at(self.refined, (gate, cell), (0.02 * (bit - self.refined[gate, cell])).astype(np.float32))
-        by_gate += np.bincount(gate, minlength=GATES)
-        np.add.at(by_cell, (gate, cell), 1)
+        by_gate += np.bincount(gate, times, minlength=GATES)
+        # A cell moves as far as its outcomes would move it one after another.
+        flat = gate * REFINED_STEPS + cell
+        n, ones = (np.bincount(flat, x, minlength=len(by_cell)) for x in (times, times * bit))
+        by_cell += n
+        hit = np.flatnonzero(n)
+        refined = self.refined.reshape(-1)
+        refined[hit] += (1 - (1 - REFINING_RATE) ** n[hit]) * (ones[hit] / n[hit] - refined[hit])
 
 
 def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's training counts of every context and the byte after it."""
+    """Training counts of every context and the byte after it, summed over a slice of a block's pairs."""
     for batch in batches:
         for row in _rows(batch):
             b = _unpack(row)
             learned = np.flatnonzero(b["pair_seen"])
-            parts = [_keys(b, learned[at : at + SLICE_WORDS]) for at in range(0, len(learned), SLICE_WORDS)]
-            times = [b["pair_seen"][learned[i * SLICE_WORDS + word]] for i, (word, _, _) in enumerate(parts)]
-            for context in range(CONTEXTS if parts else 0):
-                keys = np.concatenate([k[context] for _, _, k in parts])
-                order = np.argsort(keys)
-                keys = keys[order]
-                first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-                keys, n = keys[first], np.add.reduceat(np.concatenate(times)[order], first)
-                for at in range(0, len(keys), SENT_ROWS):
-                    yield pa.record_batch([pa.array(keys[at : at + SENT_ROWS]), pa.array(n[at : at + SENT_ROWS])], names=["key", "n"])
-
-
-def _with_counts(blocks: DataFrame, rows: DataFrame, counts: DataFrame, pairs_of: Callable, use: Callable, schema: str) -> DataFrame:
-    """Apply ``use`` to every block's row in ``rows`` and the counts of the contexts that ``pairs_of`` the block have."""
-
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in _rows(batch):
-                b = _unpack(row)
-                pairs = np.unique(pairs_of(b))
-                parts = [np.unique(np.concatenate(_keys(b, pairs[at : at + SLICE_WORDS])[2]) >> 8) for at in range(0, len(pairs), SLICE_WORDS)]
-                contexts = np.unique(np.concatenate([np.zeros(0, np.int64), *parts]))
-                for at in range(0, len(contexts), SENT_ROWS):
-                    part = contexts[at : at + SENT_ROWS]
-                    yield pa.record_batch([pa.array(np.full(len(part), row["block"])), pa.array(part)], names=["block", "context"])
-
-    def both(block: pa.Table, found: pa.Table) -> pa.Table:
-        own = ContextCounts(found["key"].to_numpy(), found["n"].to_numpy())
-        return pa.Table.from_batches([use(row, own) for batch in block.to_batches() for row in _rows(batch)])
-
-    asked = blocks.select("block", "places", "ends", "trained", "spelled", "word_ends", "pair_words", "pair_before", "pair_kinds").mapInArrow(wanted, "block long, context long")
-    found = asked.join(counts.withColumn("context", F.shiftright("key", 8)), "context").select("block", "key", "n")
-    return rows.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(both, schema)
+            for at in range(0, len(learned), SLICE_WORDS):
+                pairs = learned[at : at + SLICE_WORDS]
+                word, _, contexts = _keys(b, pairs)
+                times = b["pair_seen"][pairs][word]
+                for keys in contexts:
+                    order = np.argsort(keys)
+                    keys = keys[order]
+                    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+                    yield pa.record_batch([pa.array(keys[first]), pa.array(np.add.reduceat(times[order], first))], names=["key", "n"])
+
+
+def _wanted_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct contexts of each block."""
+    for batch in batches:
+        for row in _rows(batch):
+            b = _unpack(row)
+            n = len(b["pair_words"])
+            parts = [np.unique(np.concatenate(_keys(b, np.arange(at, min(at + SLICE_WORDS, n)))[2]) >> 8) for at in range(0, n, SLICE_WORDS)]
+            contexts = np.unique(np.concatenate([np.zeros(0, np.int64), *parts]))
+            for at in range(0, len(contexts), SENT_ROWS):
+                part = contexts[at : at + SENT_ROWS]
+                yield pa.record_batch([pa.array(np.full(len(part), row["block"])), pa.array(part)], names=["block", "context"])
+
+
+def _inform(blocks: pa.Table, found: pa.Table) -> pa.Table:
+    """Pack what was counted in training texts into its block's row."""
+    row = next(r for batch in blocks.to_batches() for r in _rows(batch))
+    known = np.zeros(len(row["word_ends"]) // 8, np.int64)
+    if row["known_places"] is not None:
+        known[row["known_places"]] = row["known_n"]
+    packed = {"known": known, "keys": found["key"].to_numpy(), "counts": found["n"].to_numpy()}
+    for name, values in packed.items():
+        blocks = blocks.append_column(name, pa.array([values.tobytes()], pa.binary()))
+    return blocks.drop_columns(["block", "known_places", "known_n"])
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -323,50 +338,52 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     words = blocks.select("block", "hashes", "seen").mapInArrow(vocabulary, "block long, place int, word long, n long")
     counts = stored(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "language_model/words")
     distinct, total = (x or 0 for x in counts.agg(F.count("*"), F.sum("n")).first())
-    every = min(max(total // LEAST_LESSONS, 1), LESSON_STEP)
     contexts = stored(blocks.select("spelled", "word_ends", "pair_words", "pair_before", "pair_kinds", "pair_seen").mapInArrow(_context_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "language_model/contexts")
 
-    def lessons(b: dict[str, np.ndarray]) -> np.ndarray:
-        """Every so many training words, in order."""
-        return b["places"][np.repeat(b["trained"], np.diff(b["ends"], prepend=0)) > 0][::every]
+    known = words.drop("n").join(counts, "word").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("w"))
+    known = known.select("block", F.col("w.place").alias("known_places"), F.col("w.n").alias("known_n"))
+    asked = blocks.select("block", "spelled", "word_ends", "pair_words", "pair_before", "pair_kinds").mapInArrow(_wanted_contexts, "block long, context long")
+    found = asked.join(contexts.withColumn("context", F.shiftright("key", 8)), "context").select("block", "key", "n")
+    rows = blocks.drop("hashes", "seen").join(known, "block", "left")
+    informed = stored(rows.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_inform, _INFORMED), "language_model/informed")
 
-    def learned(row: dict, counts: ContextCounts) -> pa.RecordBatch:
-        mixer, b = BitMixer(), _unpack(row)
-        by_gate, by_cell = mixer.learn(b, lessons(b), counts)
-        n = np.concatenate([np.repeat(by_gate, CONTEXTS), by_cell.ravel()])
-        # Whole numbers add up to the same sum in any order.
-        value = np.rint(np.concatenate([mixer.weights.ravel(), mixer.refined.ravel()]).astype(float) * n * 2**16).astype(np.int64)
-        return pa.record_batch([pa.array(np.arange(len(n))), pa.array(value), pa.array(n)], names=["cell", "value", "n"])
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in _rows(batch):
+                mixer, b = BitMixer(), _unpack(row)
+                by_gate, by_cell = mixer.learn(b, ContextCounts(b["keys"], b["counts"]))
+                n = np.concatenate([np.repeat(by_gate, CONTEXTS), by_cell])
+                # Whole numbers add up to the same sum in any order.
+                value = np.rint(np.concatenate([mixer.weights.ravel(), mixer.refined.ravel()]).astype(float) * n * 2**16).astype(np.int64)
+                yield pa.record_batch([pa.array(np.arange(len(n))), pa.array(value), pa.array(n)], names=["cell", "value", "n"])
 
     model = BitMixer()
     cells = np.concatenate([model.weights.ravel(), model.refined.ravel()])
-    averages = _with_counts(blocks, blocks.drop("ids", "hashes", "seen", "pair_seen"), contexts, lessons, learned, "cell long, value long, n long").groupBy("cell").agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
+    spelling = ("spelled", "word_ends", "pair_words", "pair_before", "pair_kinds")
+    lessons = informed.select(*spelling, "pair_seen", "keys", "counts").mapInArrow(learned, "cell long, value long, n long")
+    averages = lessons.groupBy("cell").agg((F.sum(F.col("value").cast("decimal(38,0)")) / F.sum("n")).cast("double").alias("value"), F.sum("n").alias("n"))
     for r in averages.where("n > 0").collect():
-        cells[r["cell"]] = r["value"] / r["n"] / 2**16
+        cells[r["cell"]] = r["value"] / 2**16
     model = BitMixer(cells[: GATES * CONTEXTS].reshape(GATES, CONTEXTS), cells[GATES * CONTEXTS :].reshape(GATES, REFINED_STEPS))
 
-    def scored(row: dict, counts: ContextCounts) -> pa.RecordBatch:
-        b = _unpack(row)
-        seen = np.zeros(len(b["word_ends"]), np.int64)
-        if row["known"] is not None:
-            seen[row["known"]] = row["n"]
-        price = model.prices(b, counts)
-        base = np.log10((seen + 1) / (total + distinct + 1))
-        size = np.diff(b["word_ends"], prepend=0) + 1
-        begin = np.concatenate([[0], b["ends"][:-1]])
-        words = b["pair_words"][b["places"]]
-        add = lambda x: np.add.reduceat(x, begin)
-        score = add(price[b["places"]]) - math.log10(KINDS)
-        return pa.record_batch(
-            [pa.array(row["ids"], pa.int64()), pa.array(b["trained"] == 0), pa.array(b["ends"] - begin), pa.array(add((seen > 0).astype(np.int64)[words])), pa.array(add(base[words])), pa.array(score), pa.array(-score / math.log10(2) / add(size[words]))],
-            names=["id", "held_out", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"],
-        )
-
-    known = words.drop("n").join(counts, "word").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("w"))
-    known = known.select("block", F.col("w.place").alias("known"), "w.n")
-    result = _with_counts(
-        blocks, blocks.drop("hashes", "seen", "pair_seen").join(known, "block", "left"), contexts, lambda b: np.arange(len(b["pair_words"])), scored,
-        "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double",
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in _rows(batch):
+                b = _unpack(row)
+                price = model.prices(b, ContextCounts(b["keys"], b["counts"]))
+                base = np.log10((b["known"] + 1) / (total + distinct + 1))
+                size = np.diff(b["word_ends"], prepend=0) + 1
+                begin = np.concatenate([[0], b["ends"][:-1]])
+                words = b["pair_words"][b["places"]]
+                add = lambda x: np.add.reduceat(x, begin)
+                score = add(price[b["places"]]) - math.log10(KINDS)
+                yield pa.record_batch(
+                    [pa.array(row["ids"], pa.int64()), pa.array(b["trained"] == 0), pa.array(b["ends"] - begin), pa.array(add((b["known"] > 0).astype(np.int64)[words])), pa.array(add(base[words])), pa.array(score), pa.array(-score / math.log10(2) / add(size[words]))],
+                    names=["id", "held_out", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"],
+                )
+
+    result = informed.select("ids", "places", "ends", "trained", *spelling, "known", "keys", "counts").mapInArrow(
+        scored, "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
     )
     return result.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")
 
