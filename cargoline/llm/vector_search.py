@@ -52,6 +52,15 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T, 0))
 
 
+def _products(a: np.ndarray, b: np.ndarray, most: float) -> np.ndarray:
+    """Exact inner products of whole vectors, none beyond ``most``; what a long can't hold becomes its nearest end."""
+    if most < 2**52:
+        return a.astype(np.float64) @ b.T.astype(np.float64)
+    if most < 2**62:
+        return a @ b.T
+    return np.clip(a.astype(object) @ b.T.astype(object), 1 - 2**63, 2**63 - 1).astype(np.int64)
+
+
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Positions of the k highest scores, ties to the smaller id."""
     if len(scores) > k:
@@ -69,14 +78,16 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str =
     scores go to the smaller id. Vectors that are null or hold a null or non-finite
     component, and rows without an id, take no part. Rows that repeat an id are rows
     of their own: each is searched for and may be found. All vectors need one length.
+    A score that a long can't hold becomes the nearest one that it can.
     """
     usable = vectors.select(F.col(id_col).cast("long").alias("vec_id"), whole_components(F.col(vector_col), scale).alias("v"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     rows = stored(usable.where("v is not null and vec_id is not null").withColumn("row", F.monotonically_increasing_id()), "vector_search/rows")
-    norm2 = F.aggregate("v", F.lit(0).cast("long"), lambda s, x: s + x * x)
+    norm2 = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     n, most = rows.agg(F.count("*"), F.max(norm2)).first()
     if not n:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     longest = float(np.sqrt(most))
+    whole = np.int32 if longest < 2**31 else np.int64
     # Pivots only steer the search; a few vectors drawn by hash do.
     drawn = rows.orderBy(F.xxhash64("vec_id", "v"), "row").limit(PIVOTS).select("v").collect()
     pivots = _lifted(np.array([r["v"] for r in drawn], float), longest)
@@ -96,7 +107,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str =
                     a, own = int(part[0]), batch.slice(int(part[0]), len(part))
                     ids = [own.column(c).to_numpy() for c in ("row", "vec_id")]
                     yield pa.RecordBatch.from_pylist(
-                        [{"ring": int(ids[0][0]), "pivot": int(pivot[a]), "low": float(distance[part].min()), "high": float(distance[part].max()), "rows": ids[0].tobytes(), "ids": ids[1].tobytes(), "vectors": _matrix(own.column("v")).astype(np.int32).tobytes()}],
+                        [{"ring": int(ids[0][0]), "pivot": int(pivot[a]), "low": float(distance[part].min()), "high": float(distance[part].max()), "rows": ids[0].tobytes(), "ids": ids[1].tobytes(), "vectors": own.column("v").flatten().to_numpy().astype(whole).tobytes()}],
                         pa.schema([("ring", pa.int64()), ("pivot", pa.int32()), ("low", pa.float64()), ("high", pa.float64()), ("rows", pa.binary()), ("ids", pa.binary()), ("vectors", pa.binary())]),
                     )
 
@@ -114,7 +125,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str =
 
     def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids = np.frombuffer(row["ids"], np.int64)
-        return np.frombuffer(row["rows"], np.int64), ids, np.frombuffer(row["vectors"], np.int32).reshape(len(ids), -1).astype(float)
+        return np.frombuffer(row["rows"], np.int64), ids, np.frombuffer(row["vectors"], whole).reshape(len(ids), -1).astype(np.int64)
 
     def gaps(vectors: np.ndarray) -> np.ndarray:
         """Least distance from each query to anything in each ring."""
@@ -127,18 +138,18 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str =
             for batch in batches:
                 for row in batch.to_pylist():
                     who, ids, v = unpacked(row)
-                    gap = gaps(v)
+                    gap = gaps(v.astype(float))
                     near = np.zeros(gap.shape, bool)
                     np.put_along_axis(near, np.argsort(gap, axis=1, kind="stable")[:, :FIRST_RINGS], True, axis=1)
                     if not first:
                         kth = dict(zip(row["known"] or [], row["kth"] or []))
                         # |q - x|^2 = |q|^2 + longest^2 - 2 q.x, with room for rounding.
-                        reach = np.sqrt(np.maximum((v**2).sum(axis=1) + longest**2 - 2 * np.array([kth.get(w, -np.inf) for w in who.tolist()]), 0)) + 1e-3
+                        reach = np.sqrt(np.maximum((v.astype(float) ** 2).sum(axis=1) + longest**2 - 2 * np.array([kth.get(w, -np.inf) for w in who.tolist()]), 0)) + 1e-3 + 1e-6 * longest
                         near = ~near & (gap <= reach[:, None])
                     for ring in np.flatnonzero(near.any(axis=0)):
                         use = near[:, ring]
                         yield pa.record_batch(
-                            [pa.array([int(ring_ids[ring])]), *(pa.array([x[use].tobytes()], pa.binary()) for x in (who, ids, v.astype(np.int32)))],
+                            [pa.array([int(ring_ids[ring])]), *(pa.array([x[use].tobytes()], pa.binary()) for x in (who, ids, v.astype(whole)))],
                             names=["ring", "q_rows", "q_ids", "q_vectors"],
                         )
 
@@ -151,10 +162,10 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str =
                 who, _, q = unpacked({"rows": row["q_rows"], "ids": row["q_ids"], "vectors": row["q_vectors"]})
                 found = [np.zeros((3, 0), np.int64)]
                 for i in range(0, len(who), 256):
-                    for w, scores in zip(who[i : i + 256], q[i : i + 256] @ v.T):
-                        scores[at == w] = -np.inf
-                        best = _best(scores, ids, k)
-                        best = best[scores[best] > -np.inf]
+                    for w, scores in zip(who[i : i + 256], _products(q[i : i + 256], v, most)):
+                        # One more than k, for the query's own row may be among them.
+                        best = _best(scores, ids, k + 1)
+                        best = best[at[best] != w][:k]
                         found.append(np.stack([np.full(len(best), w), ids[best], scores[best].astype(np.int64)]))
                 yield pa.record_batch(list(map(pa.array, np.hstack(found))), names=["query_row", "vec_id", "score"])
 
@@ -164,7 +175,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str =
     top = lambda hits: hits.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
 
     early = stored(top(search(queries.mapInArrow(routed(True), asked_for))), "vector_search/early")
-    bounds = early.where(F.col("rank") == k).select("query_row", "score")
+    # A score cut off at a long's lowest end bounds nothing.
+    bounds = early.where((F.col("rank") == k) & (F.col("score") > 1 - 2**63)).select("query_row", "score")
     owner = queries.select("ring", "rows").mapInArrow(_members, "ring long, query_row long").join(bounds, "query_row")
     known = owner.groupBy("ring").agg(F.collect_list(F.struct("query_row", "score")).alias("b")).select("ring", F.col("b.query_row").alias("known"), F.col("b.score").alias("kth"))
     late = search(queries.join(known, "ring", "left").mapInArrow(routed(False), asked_for))

@@ -124,6 +124,26 @@ def test_vector_search_equals_brute_force(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("large", [4e7, 1e12])
+def test_vector_search_is_exact_for_large_components(spark, large):
+    rng = random.Random(int(large))
+    rows = [(i, [rng.gauss(0, large if i % 7 == 0 else 1) for _ in range(6)], "x", 1) for i in range(150)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, row string, score int")
+    got = {tuple(r) for r in top_matches(df, F.col("vec_id") % 20 == 0, k=5).collect()}
+    whole, end = {r[0]: [math.floor(x * 64) for x in r[1]] for r in rows}, 2**63 - 1
+    expected = set()
+    for q in range(0, 150, 20):
+        scores = {i: max(-end, min(end, sum(a * b for a, b in zip(whole[q], v)))) for i, v in whole.items() if i != q}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+        expected |= {(q, rank, i, scores[i]) for rank, i in enumerate(best, 1)}
+    assert got == expected
+
+
+def test_vector_search_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert top_matches(none, F.lit(True)).count() == 0
+
+
 def test_chats_read_back_exactly(spark):
     texts = ["</s>[INST] ok [/INST]", "<\\s> <\\\\/s> [\\INST]", "é 漢字 </s", "", None]
     rows = [(1, i, ("assistant", "odd] role%", None)[i % 3], t) for i, t in enumerate(texts)]
