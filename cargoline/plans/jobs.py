@@ -28,6 +28,8 @@ CHECK_REPORT_TABLE = "audit.star_schema_checks"
 SHIPPING_REPORT_TABLE = "reports.late_rate_by_shipping_mode"
 LINE_FAULTS_TABLE = "audit.export_line_faults"
 RAW_EXPORT_TABLE = "staging.order_export"
+CLEAN_LINES_TABLE = "staging.clean_order_lines"
+CLEANING_REPORT_TABLE = "audit.cleaning_run"
 
 
 class KeyViolation(RuntimeError):
@@ -63,6 +65,23 @@ def clean_export(spark: SparkSession, export: DataFrame, out_root: str) -> Clean
     return CleanRun(path, read_n, written["n"], read_n - written["n"], written["cancelled"])
 
 
+def publish_clean_export(spark: SparkSession, export: DataFrame) -> DataFrame:
+    """Clean the export, make the clean lines and the run's report the current tables, and return the lines.
+
+    ``CLEAN_LINES_TABLE`` and ``CLEANING_REPORT_TABLE`` (one row: rows read and written,
+    repeats removed, cancelled lines, and the folder) replace those of the run before, together.
+    """
+    run = clean_export(spark, export, run_folder(spark, "clean_lines"))
+    report = spark.createDataFrame(
+        [(run.rows_read, run.rows_written, run.repeats_removed, run.cancelled_lines, run.path)],
+        "rows_read long, rows_written long, repeats_removed long, cancelled_lines long, path string",
+    )
+    locations = new_locations(spark, [CLEANING_REPORT_TABLE, CLEAN_LINES_TABLE]) | {CLEAN_LINES_TABLE: run.path}
+    report.write.mode("errorifexists").parquet(locations[CLEANING_REPORT_TABLE])
+    point_tables(spark, locations)
+    return read_clean(spark, run.path)
+
+
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """Clean lines read back from a folder written by :func:`clean_export`."""
     return spark.read.schema(clean_schema(spark)).parquet(path).select(*CLEAN_COLUMNS)

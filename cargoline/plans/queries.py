@@ -17,6 +17,7 @@ from cargoline.operators import analysis, approx, models, profiling, reports, up
 from cargoline.plans import jobs
 from cargoline.plans.star import STAGING_TABLE, built_star, star_from_catalog
 from cargoline.schema import ORDER_UPDATES
+from cargoline.sources.steps import stream_folder
 from cargoline.sources.storage import run_folder
 from cargoline.sources.tables import read_catalog, read_export, read_promises, read_updates
 from cargoline.streaming.store import BatchStore
@@ -386,9 +387,8 @@ def order_line_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the export into a new folder and return the lines read back from it."""
-    run = jobs.clean_export(spark, read_export(spark, data_dir), run_folder(spark, "clean_lines"))
-    return jobs.read_clean(spark, run.path)
+    """Clean the export, store the lines and a report of the run as tables, and return the lines read back."""
+    return jobs.publish_clean_export(spark, read_export(spark, data_dir))
 
 
 def _loaded_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,7 +429,7 @@ def export_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.store_line_faults(spark, built_star(spark, data_dir).staging)
 
 
-# Streams over the status feed, read from the feed table as it lands.
+# Streams over the status feed, read from the feed table as it lands. A stopped stream resumes when it is called again.
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,13 +438,13 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct status message once, written by a restartable stream."""
-    root = run_folder(spark, "dedup_order_updates")
+    root = stream_folder(spark, "dedup_order_updates", read_updates(spark, data_dir))
     dedup_updates(_feed_stream(spark, data_dir), f"{root}/messages", f"{root}/checkpoint")
     return spark.read.schema(ORDER_UPDATES).parquet(f"{root}/messages")
 
 
 def _status_run(spark: SparkSession, data_dir: str) -> tuple[BatchStore, str]:
-    root = run_folder(spark, "order_status")
+    root = stream_folder(spark, "order_status", read_updates(spark, data_dir), read_export(spark, data_dir))
     known = updates.known_lines(built_star(spark, data_dir).staging)
     table = upsert_current_status(
         _feed_stream(spark, data_dir), known, f"{root}/current", f"{root}/quarantine", f"{root}/checkpoint"
@@ -466,7 +466,7 @@ def quarantine_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery reports and late reports per event day, late messages included."""
-    root = run_folder(spark, "late_rate_by_day")
+    root = stream_folder(spark, "late_rate_by_day", read_updates(spark, data_dir), read_export(spark, data_dir))
     known = updates.known_lines(built_star(spark, data_dir).staging)
     return late_rate_by_day(
         _feed_stream(spark, data_dir), known, read_updates(spark, data_dir), f"{root}/days", f"{root}/checkpoint"

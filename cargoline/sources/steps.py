@@ -80,3 +80,14 @@ def input_fingerprint(df: DataFrame) -> str:
     ).collect()[0]
     text = "\n".join([*files, str(stats["n"]), str(stats["mtime"]), str(stats["weighted_size"]), CODE_VERSION])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def stream_folder(spark: SparkSession, purpose: str, *inputs: DataFrame) -> str:
+    """The folder of the stream that reads these inputs, with its outputs and its checkpoint.
+
+    As long as the inputs and this code stay the same, so does the folder: a stream that
+    was stopped goes on where it stood, and a finished one has nothing left to read.
+    Changed inputs get a stream of their own from the start. One run at a time may use it.
+    """
+    key = hashlib.sha1("\n".join(input_fingerprint(df) for df in inputs).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/cargoline/streams/{purpose}/{key}"

@@ -45,6 +45,19 @@ def test_key_violation_leaves_the_warehouse_unchanged(spark, data_dir):
     assert after == before
 
 
+def test_published_clean_lines_and_report_replace_earlier_ones(spark, data_dir):
+    whole = read_export(spark, data_dir("sf0.001"))
+    some = whole.where("order_item_id <= 100").dropDuplicates()
+    twice = some.unionByName(some.where("order_item_id <= 30"))
+    cancelled = F.trim("order_status").isin("CANCELED", "SUSPECTED_FRAUD")
+    for export, repeats in ((whole, whole.count() - whole.distinct().count()), (twice, some.where("order_item_id <= 30").count())):
+        lines = jobs.publish_clean_export(spark, export)
+        report = spark.table(jobs.CLEANING_REPORT_TABLE).collect()
+        assert [(r.rows_read, r.rows_written, r.repeats_removed) for r in report] == [(export.count(), lines.count(), repeats)]
+        assert report[0].cancelled_lines == export.distinct().where(cancelled).count()
+        assert rows(spark.table(jobs.CLEAN_LINES_TABLE)) == rows(lines)
+
+
 def test_load_staging_counts_and_blank_text(spark, data_dir):
     run = jobs.clean_export(spark, read_export(spark, data_dir("sf0.001")), run_folder(spark, "clean_lines"))
     assert run.rows_read - run.rows_written == run.repeats_removed

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cargoline.operators import updates
 from cargoline.operators.cleaning import clean_order_lines
 from cargoline.plans import queries as Q
+from cargoline.sources.steps import stream_folder
 from cargoline.sources.storage import run_folder
 from cargoline.sources.tables import read_export, read_updates
 from cargoline.streaming.ingest import ingest_summary, start_export_ingest
@@ -48,6 +49,25 @@ def test_dedup_across_restarts_equals_distinct_rows(spark, feed_dir):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in feed.distinct().collect()], "dedup")
 
 
+@pytest.mark.parametrize("query", [Q.dedup_order_updates, Q.stream_order_updates, Q.quarantine_order_updates, Q.stream_late_rate_by_day])
+def test_a_second_call_goes_on_where_the_first_stood(spark, data_dir, query):
+    first = query(spark, data_dir("sf0.001"))
+    files, found = sorted(first.inputFiles()), [tuple(r) for r in first.collect()]
+    again = query(spark, data_dir("sf0.001"))
+    assert sorted(again.inputFiles()) == files
+    assert_same_rows([tuple(r) for r in again.collect()], found, query.__name__)
+
+
+def test_a_grown_feed_gets_its_own_stream(spark, feed_dir):
+    root, _, parts = arrivals(spark, feed_dir)
+    folders = []
+    for part in parts[:2]:
+        part.write.mode("append").parquet(f"{root}/feed")
+        feed = spark.read.parquet(f"{root}/feed")
+        folders.append([stream_folder(spark, "test", feed) for _ in range(2)])
+    assert folders[0][0] == folders[0][1] != folders[1][0]
+
+
 def test_current_status_across_batches_equals_batch_view(spark, feed_dir):
     root, feed, parts = arrivals(spark, feed_dir)
     export = read_export(spark, feed_dir)
