@@ -449,9 +449,9 @@ def promise_gap_by_mode(
 ) -> DataFrame:
     """Actual delivery days against the commercial promise valid on the order date.
 
-    The promise table is small and fixed, so it is broadcast after a size check
-    and lines are matched to it without being shuffled by market and mode,
-    which would put every line of a busy market in one task.
+    The promise table holds a few rows per market and mode. Spark broadcasts it
+    while it is small, so lines are matched to it without being shuffled by market
+    and mode, which would put every line of a busy market in one task.
     """
     lines = fact.where(F.col("is_cancelled") == 0)
     lines = _with_dim(lines, geography, "geography_id", ["market"])
