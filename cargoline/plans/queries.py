@@ -433,7 +433,8 @@ def export_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_update_stream(spark, data_dir, path_glob=f"{UPDATES_TABLE}.parquet")
+    # Written as a pattern, the path may name a single file or a folder of part files.
+    return read_update_stream(spark, f"{data_dir.rstrip('/')}/{{{UPDATES_TABLE}.parquet}}")
 
 
 def dedup_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,16 @@ def test_a_second_call_goes_on_where_the_first_stood(spark, data_dir, query):
     assert_same_rows([tuple(r) for r in again.collect()], found, query.__name__)
 
 
+@pytest.mark.parametrize("query", [Q.dedup_order_updates, Q.stream_order_updates])
+def test_a_feed_in_several_files_is_read_whole(spark, data_dir, query):
+    folder = run_folder(spark, "test_parts")
+    for table, read in (("order_export", read_export), ("order_updates", read_updates)):
+        read(spark, data_dir("sf0.001")).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    got, want = ([tuple(r) for r in query(spark, d).collect()] for d in (folder, data_dir("sf0.001")))
+    assert want
+    assert_same_rows(got, want, query.__name__)
+
+
 def test_a_grown_feed_gets_its_own_stream(spark, feed_dir):
     root, _, parts = arrivals(spark, feed_dir)
     folders = []
