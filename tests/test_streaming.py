@@ -58,7 +58,7 @@ def test_a_second_call_goes_on_where_the_first_stood(spark, data_dir, query):
     assert_same_rows([tuple(r) for r in again.collect()], found, query.__name__)
 
 
-@pytest.mark.parametrize("query", [Q.dedup_order_updates, Q.stream_order_updates, Q.quarantine_order_updates])
+@pytest.mark.parametrize("query", [Q.dedup_order_updates, Q.stream_order_updates, Q.quarantine_order_updates, Q.apply_updates_to_fact])
 def test_a_feed_in_several_files_is_read_whole(spark, data_dir, query):
     folder = run_folder(spark, "test_parts")
     for table, read in (("order_export", read_export), ("order_updates", read_updates)):
