@@ -14,6 +14,7 @@ from cargoline.functions.frames import (
     cumulative_counts,
     dense_sorted_ids,
     join_null_safe,
+    mark_near,
     number_runs,
 )
 
@@ -22,6 +23,7 @@ __all__ = [
     "dense_sorted_ids",
     "flag",
     "join_null_safe",
+    "mark_near",
     "normalize_space",
     "number_runs",
     "parse_minute_timestamp",

@@ -6,8 +6,9 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cargoline.operators.cleaning import clean_order_lines, drop_columns, normalize_column_names
+from cargoline.operators.cleaning import clean_order_lines, drop_columns, drop_repeats, normalize_column_names
 from cargoline.schema import CLEAN_COLUMNS, ORDER_EXPORT
 
 
@@ -79,3 +80,11 @@ def test_missing_drop_column_and_name_collision_are_errors(spark):
         drop_columns(raw.drop("latitude"))
     with pytest.raises(ValueError, match="both normalise"):
         normalize_column_names(raw.withColumnRenamed("type", "Order ID"))
+
+
+def test_only_lines_with_repeated_ids_are_moved(spark):
+    lines = spark.range(0, 6400, numPartitions=64).withColumn("part", F.spark_partition_id())
+    twice = lines.where("id % 1000 = 0")
+    kept = drop_repeats(lines.union(twice), "id").withColumn("now", F.spark_partition_id()).toPandas()
+    assert sorted(kept.id) == list(range(6400))
+    assert (kept.part == kept.now).sum() >= 6380
