@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cargoline.llm import chat_format, decontamination, language_id, quality, secrets, source_mix, stages
 from cargoline.llm.language_model import ContextCounts, score_texts
-from cargoline.llm.near_duplicates import near_duplicates
+from cargoline.llm.near_duplicates import _met, near_duplicates
 from cargoline.llm.repeated_passages import repeated_passages
 from cargoline.llm.secrets import ENCODINGS, encoding_of, redact_secrets, secret_spans
 from cargoline.llm.storage import only_near
@@ -269,6 +269,19 @@ def test_large_families_of_copies_lose_no_link(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates(df).collect()} == group and len(set(group.values())) > 20
 
 
+def test_a_pair_that_shares_many_buckets_is_reported_once():
+    registers = [bytes(range(100)) * 2, bytes(range(99)) + b"x" + bytes(range(100)), bytes(200)]
+    # Rows 1 and 2 share buckets 10, 20 and 30; row 3 joins the last.
+    buckets = {10: (1, 2), 20: (1, 2), 30: (1, 2, 3)}
+    members = [
+        [{"row_id": r, "group": r, "block": 0, "registers": registers[r - 1], "earlier": [b for b in buckets if b < band and r in buckets[b]]} for r in rows]
+        for band, rows in buckets.items()
+    ]
+    kind = pa.list_(pa.struct({"row_id": pa.int64(), "group": pa.int64(), "block": pa.int64(), "registers": pa.binary(), "earlier": pa.list_(pa.int64())}))
+    found = [r for b in _met(0.85)(iter([pa.record_batch([pa.array(members, kind)], names=["members"])])) for r in b.to_pylist()]
+    assert found == [{"a": 1, "b": 2}]
+
+
 def test_row_filter_keeps_all_wanted_rows(spark):
     wanted = spark.range(0, 5000, 7)
     near = only_near(spark.range(5000).withColumn("x", F.col("id") * 2), "id", wanted)
