@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -323,3 +324,21 @@ def test_stages_handle_null_ids_missing_languages_and_clashing_names(spark):
     # One source takes its whole size once, the rows without an id included.
     assert sum(len(r["text"].split()) for r in mixed.collect()) == 41 * 60
     assert sorted(stages.draw_mix(known).collect(), key=str) == sorted(mixed.collect(), key=str)
+
+
+def most_memory(work) -> int:
+    """The most bytes that numpy and Python hold at once in this process while ``work`` runs."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_latent_space_takes_few_matrices_in_the_driver(spark):
+    rng = random.Random(15)
+    df = spark.createDataFrame([(" ".join(prose(rng, 60)),) for _ in range(120)], "text string")
+    vocabulary = decontamination._vocabulary(df)
+    size = len(vocabulary) * (decontamination.DIMENSIONS + decontamination.OVERSAMPLE) * 8
+    assert most_memory(lambda: decontamination._randomised_svd(df, 1, vocabulary, np.ones(len(vocabulary)))) < 4.5 * size
