@@ -342,3 +342,19 @@ def test_latent_space_takes_few_matrices_in_the_driver(spark):
     vocabulary = decontamination._vocabulary(df)
     size = len(vocabulary) * (decontamination.DIMENSIONS + decontamination.OVERSAMPLE) * 8
     assert most_memory(lambda: decontamination._randomised_svd(df, 1, vocabulary, np.ones(len(vocabulary)))) < 4.5 * size
+
+
+def test_masking_copies_no_clean_text(monkeypatch):
+    monkeypatch.setattr(secrets, "SLICE_BYTES", 1 << 14)
+    key = "AKIA" + "ABCDEFGH12345678"  # made up for this test
+    clean = " ".join(prose(random.Random(17), 200))
+    column, found = pa.array([clean] * 5000 + [f"{key} é {key}", None]), []
+    assert most_memory(lambda: found.append(secrets._redacted(column, "[SECRET]"))) < column.nbytes / 2
+    assert found[0].null_count == 5001 and found[0][5000].as_py() == "[SECRET] é [SECRET]"
+
+
+def test_overlapping_secrets_are_masked_once_each(spark):
+    # Made up for this test: the first two values hold an access key and a long hexadecimal run, which overlap them.
+    texts = ["token=x.AKIA" + "A" * 20 + " end", "secret: " + "0f" * 14 + ".z, then", "password=abcdefg"]
+    masked = redact_secrets(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert dict(masked.collect()) == {0: "[SECRET] end", 1: "[SECRET], then", 2: "[SECRET]"}
